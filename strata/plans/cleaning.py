@@ -10,6 +10,7 @@ from strata.operators.dedup import drop_repeats, repeat_report
 from strata.operators.models import fit_linear_two, mode_by_group, residual_outliers, sigma_clip
 from strata.operators.quantiles import approx_threshold, exact_quantiles_disc
 from strata.plans import layers, trips
+from strata.plans.layers import TRIP_LAYERS_SQL
 from strata.plans.run import TripRun
 
 # Quantile levels compared by the threshold sensitivity report.
@@ -149,3 +150,44 @@ def passenger_count_imputation(spark: SparkSession, tables_dir: str) -> DataFram
     """Silver rows with missing passenger counts filled from similar trips (see impute_passengers)."""
     run = TripRun(spark, tables_dir)
     return impute_passengers(run.silver).select(*trips.SILVER_COLUMNS, "passenger_count_imputed")
+
+
+# Reference SQL (DuckDB) for the exact thresholds.
+_RANKED_AMOUNTS_SQL = TRIP_LAYERS_SQL + """
+, v AS (SELECT total_amount AS x FROM kept WHERE total_amount IS NOT NULL AND NOT isnan(total_amount))
+, n AS (SELECT count(*) AS n FROM v)
+, r AS (SELECT x, row_number() OVER (ORDER BY x) AS rn FROM v)
+"""
+
+AMOUNT_THRESHOLD_EXACT_SQL = _RANKED_AMOUNTS_SQL + """
+SELECT n AS "values", (SELECT min(x) FROM r WHERE rn >= ceil(0.995 * n)) AS threshold FROM n
+"""
+
+THRESHOLD_SENSITIVITY_SQL = _RANKED_AMOUNTS_SQL + """
+, p(p) AS (VALUES (0.99), (0.995), (0.999))
+, t AS (SELECT CAST(p.p AS DOUBLE) AS p, n.n, (SELECT min(x) FROM r WHERE rn >= ceil(p.p * n.n)) AS threshold
+        FROM p CROSS JOIN n)
+SELECT p, threshold, (SELECT count(*) FROM v WHERE v.x > t.threshold) AS rows_above,
+       CASE WHEN n > 0 THEN CAST(round(CAST(100.0 * (SELECT count(*) FROM v WHERE v.x > t.threshold) / n
+                                           AS DECIMAL(38,10)), 4) AS DOUBLE) END AS share_pct
+FROM t
+"""
+
+DUPLICATE_TRIP_REPORT_SQL = TRIP_LAYERS_SQL + """
+, per AS (
+  SELECT source_file, VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance,
+         RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount, extra, mta_tax,
+         tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, airport_fee,
+         count(*) AS copies
+  FROM bronze GROUP BY ALL
+), spread AS (
+  SELECT *, count(*) OVER (PARTITION BY VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count,
+         trip_distance, RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount, extra,
+         mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, airport_fee)
+         AS sources
+  FROM per
+)
+SELECT source_file, sum(copies) AS rows, count(*) AS distinct_rows, sum(copies) - count(*) AS extra_copies,
+       count(*) FILTER (WHERE sources > 1) AS shared_distinct_rows
+FROM spread GROUP BY source_file
+"""

@@ -123,3 +123,45 @@ def gold_hourly(silver_df: DataFrame, run_ts: Column, window: tuple[str, str] =
     return (bucket_metrics(silver_df, ["pickup_hour"], means={"avg_passenger_count": "passenger_count"},
                            count_name="valid_passenger_records", where=cond)
             .withColumn("updated_at", run_ts))
+
+
+# Reference SQL (DuckDB dialect) for the rows the plans above produce, over the input tables
+# registered as views: the ingested files, the Bronze rows (raw path kept as source_file) and the
+# kept rows with derived time fields. Queries' reference SQL starts with this WITH clause.
+TRIP_LAYERS_SQL = """
+WITH routed AS (
+  SELECT path, name,
+         regexp_matches(name, 'yellow_tripdata_(\\d{4})-(\\d{2})') AS matched,
+         TRY_CAST(regexp_extract(name, 'yellow_tripdata_(\\d{4})-(\\d{2})', 1) AS INTEGER) AS year,
+         TRY_CAST(regexp_extract(name, 'yellow_tripdata_(\\d{4})-(\\d{2})', 2) AS INTEGER) AS month
+  FROM raw_files WHERE suffix(name, '.parquet')
+), complete AS (
+  SELECT source_file FROM file_columns
+  WHERE lower(column_name) IN ('vendorid', 'tpep_pickup_datetime', 'tpep_dropoff_datetime', 'passenger_count',
+    'trip_distance', 'ratecodeid', 'store_and_fwd_flag', 'pulocationid', 'dolocationid', 'payment_type',
+    'fare_amount', 'extra', 'mta_tax', 'tip_amount', 'tolls_amount', 'improvement_surcharge', 'total_amount',
+    'congestion_surcharge', 'airport_fee')
+  GROUP BY source_file HAVING count(DISTINCT lower(column_name)) = 19
+), plan AS (
+  SELECT r.path, r.name, r.year, r.month,
+         CASE WHEN NOT r.matched THEN 'skipped_name' WHEN r.year <> 2023 THEN 'other_year'
+              WHEN c.source_file IS NULL THEN 'rejected_schema' ELSE 'ingested' END AS status
+  FROM routed r LEFT JOIN complete c ON c.source_file = r.path
+), bronze AS (
+  SELECT t.*, p.year, p.month FROM trip_records t JOIN plan p ON t.source_file = p.path AND p.status = 'ingested'
+), derived AS (
+  SELECT *, CAST(tpep_pickup_datetime AS DATE) AS pickup_date,
+         CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour,
+         date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) / 60.0 AS trip_duration_minutes
+  FROM bronze
+), kept AS (
+  SELECT *, CAST(date_trunc('month', pickup_date) AS TIMESTAMP) AS pickup_month,
+         passenger_count IS NOT NULL AS has_passenger_information,
+         coalesce(passenger_count > 0, false) AS has_valid_passenger_count,
+         total_amount < 0 AS has_negative_amount, payment_type = 4 AS is_disputed_trip,
+         trip_distance > 0 AS has_valid_distance
+  FROM derived
+  WHERE tpep_pickup_datetime >= TIMESTAMP '2023-01-01' AND tpep_pickup_datetime < TIMESTAMP '2023-06-01'
+    AND trip_duration_minutes > 0 AND NOT (trip_distance = 0 AND trip_duration_minutes < 1)
+)
+"""

@@ -15,12 +15,14 @@ from strata.operators.models import fixed_histogram
 from strata.operators.quantiles import approx_quantiles
 from strata.operators.ranking import heavy_hitters, top_keys
 from strata.plans import layers, trips
+from strata.plans.layers import TRIP_LAYERS_SQL
 from strata.plans.run import TripRun
 
 # Lower bounds (minutes) of the trip-duration histogram buckets; the last bucket is open-ended.
 DURATION_EDGES = [0, 1, 5, 10, 20, 30, 60, 180]
 
-_MONTH = {"pickup_month": month_start("pickup_date")}
+def _month() -> dict:
+    return {"pickup_month": month_start("pickup_date")}
 
 
 def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,7 +95,7 @@ def hourly_amount_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def monthly_hourly_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly passenger metric for every month."""
     run = TripRun(spark, tables_dir)
-    return bucket_metrics(run.silver, {**_MONTH, "pickup_hour": F.col("pickup_hour")},
+    return bucket_metrics(run.silver, {**_month(), "pickup_hour": F.col("pickup_hour")},
                           means={"avg_passenger_count": "passenger_count"}, count_name="valid_passenger_records",
                           where=F.col("has_valid_passenger_count"))
 
@@ -101,7 +103,7 @@ def monthly_hourly_passengers(spark: SparkSession, tables_dir: str) -> DataFrame
 def vendor_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per month and vendor: trips, mean amount and trips missing a passenger count."""
     run = TripRun(spark, tables_dir)
-    return bucket_metrics(run.silver, {**_MONTH, "VendorID": F.col("VendorID")}, count_name="trips",
+    return bucket_metrics(run.silver, {**_month(), "VendorID": F.col("VendorID")}, count_name="trips",
                           means={"avg_total_amount": "total_amount"},
                           extra=[count_true(~F.col("has_passenger_information")).alias("missing_passenger")]
                           ).select("pickup_month", "VendorID", "trips", "avg_total_amount", "missing_passenger")
@@ -161,3 +163,102 @@ def approx_amount_quantiles_by_month(spark: SparkSession, tables_dir: str) -> Da
     out = run.silver.where(amount.isNotNull()).groupBy(month_start("pickup_date").alias("pickup_month")).agg(
         F.count(F.lit(1)).alias("values"), approx_quantiles("total_amount", probs).alias("q"))
     return out.select("pickup_month", "values", *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
+
+
+# Reference SQL (DuckDB) for the metric jobs whose result it states exactly.
+_R = "CAST(round(CAST({x} AS DECIMAL(38,10)), {d}) AS DOUBLE)"
+
+_GOLD_SQL = TRIP_LAYERS_SQL + f"""
+, gold_monthly AS (
+  SELECT pickup_month, {_R.format(x="avg(total_amount)", d=2)} AS avg_total_amount, count(*) AS total_trips
+  FROM kept GROUP BY pickup_month
+), gold_hourly AS (
+  SELECT pickup_hour, {_R.format(x="avg(passenger_count)", d=2)} AS avg_passenger_count,
+         count(*) AS valid_passenger_records
+  FROM kept WHERE pickup_date >= DATE '2023-05-01' AND pickup_date < DATE '2023-06-01' AND has_valid_passenger_count
+  GROUP BY pickup_hour
+)
+"""
+
+SERVE_MONTHLY_AMOUNT_SQL = _GOLD_SQL + """
+SELECT pickup_month, avg_total_amount, total_trips FROM gold_monthly ORDER BY pickup_month
+"""
+
+SERVE_HOURLY_PASSENGERS_SQL = _GOLD_SQL + """
+SELECT pickup_hour, avg_passenger_count, valid_passenger_records FROM gold_hourly ORDER BY pickup_hour
+"""
+
+DASHBOARD_SERIES_SQL = _GOLD_SQL + """
+SELECT 'trips_per_month' AS series, strftime(pickup_month, '%Y-%m') AS bucket, CAST(total_trips AS DOUBLE) AS value
+FROM gold_monthly
+UNION ALL SELECT 'avg_amount_per_month', strftime(pickup_month, '%Y-%m'), avg_total_amount FROM gold_monthly
+UNION ALL SELECT 'trips_per_hour', lpad(CAST(pickup_hour AS VARCHAR), 2, '0'), CAST(valid_passenger_records AS DOUBLE)
+FROM gold_hourly
+UNION ALL SELECT 'avg_passengers_per_hour', lpad(CAST(pickup_hour AS VARCHAR), 2, '0'), avg_passenger_count
+FROM gold_hourly
+"""
+
+METRIC_EXTREMES_SQL = _GOLD_SQL + """
+SELECT min(avg_passenger_count) AS min_avg_passenger_count,
+       arg_min(pickup_hour, (avg_passenger_count, pickup_hour)) AS hour_of_min,
+       max(avg_passenger_count) AS max_avg_passenger_count,
+       arg_min(pickup_hour, (-avg_passenger_count, pickup_hour)) AS hour_of_max
+FROM gold_hourly WHERE avg_passenger_count IS NOT NULL
+"""
+
+DAILY_TRIP_METRICS_SQL = TRIP_LAYERS_SQL + f"""
+SELECT pickup_date, count(*) AS trips, {_R.format(x="sum(total_amount)", d=2)} AS revenue,
+       {_R.format(x="avg(total_amount)", d=2)} AS avg_total_amount,
+       {_R.format(x="avg(trip_distance)", d=2)} AS avg_trip_distance,
+       {_R.format(x="avg(trip_duration_minutes)", d=2)} AS avg_duration_minutes
+FROM kept GROUP BY pickup_date
+"""
+
+HOURLY_AMOUNT_PROFILE_SQL = TRIP_LAYERS_SQL + f"""
+SELECT pickup_hour, count(*) AS trips, {_R.format(x="avg(total_amount)", d=2)} AS avg_total_amount
+FROM kept GROUP BY pickup_hour
+"""
+
+MONTHLY_HOURLY_PASSENGERS_SQL = TRIP_LAYERS_SQL + f"""
+SELECT pickup_month, pickup_hour, {_R.format(x="avg(passenger_count)", d=2)} AS avg_passenger_count,
+       count(*) AS valid_passenger_records
+FROM kept WHERE has_valid_passenger_count GROUP BY pickup_month, pickup_hour
+"""
+
+VENDOR_MONTHLY_SUMMARY_SQL = TRIP_LAYERS_SQL + f"""
+SELECT pickup_month, VendorID, count(*) AS trips, {_R.format(x="avg(total_amount)", d=2)} AS avg_total_amount,
+       count(*) FILTER (WHERE NOT has_passenger_information) AS missing_passenger
+FROM kept GROUP BY pickup_month, VendorID
+"""
+
+PAYMENT_TYPE_MONTHLY_SUMMARY_SQL = TRIP_LAYERS_SQL + f"""
+SELECT pickup_month, payment_type, count(*) AS trips,
+       {_R.format(x="coalesce(sum(total_amount), 0)", d=2)} AS revenue,
+       count(*) FILTER (WHERE has_negative_amount) AS negative_trips
+FROM kept GROUP BY pickup_month, payment_type
+"""
+
+PASSENGER_COUNT_DISTRIBUTION_SQL = TRIP_LAYERS_SQL + """
+SELECT pickup_month, passenger_count, count(*) AS trips FROM kept GROUP BY pickup_month, passenger_count
+"""
+
+DURATION_HISTOGRAM_SQL = TRIP_LAYERS_SQL + f"""
+, edges(lower_minutes, upper_minutes) AS (VALUES (0, 1), (1, 5), (5, 10), (10, 20), (20, 30), (30, 60),
+                                                 (60, 180), (180, NULL))
+, n AS (SELECT count(*) AS total FROM kept)
+SELECT e.lower_minutes, count(k.trip_duration_minutes) AS trips,
+       CASE WHEN max(n.total) > 0 THEN {_R.format(x="100.0 * count(k.trip_duration_minutes) / max(n.total)", d=2)}
+       END AS share_pct
+FROM edges e CROSS JOIN n
+LEFT JOIN kept k ON k.trip_duration_minutes >= e.lower_minutes
+                AND (e.upper_minutes IS NULL OR k.trip_duration_minutes < e.upper_minutes)
+GROUP BY e.lower_minutes
+"""
+
+TOP_PICKUP_LOCATIONS_SQL = TRIP_LAYERS_SQL + f"""
+, c AS (SELECT PULocationID, count(*) AS trips FROM kept WHERE PULocationID IS NOT NULL GROUP BY PULocationID)
+, r AS (SELECT CAST(row_number() OVER (ORDER BY trips DESC, PULocationID) AS INTEGER) AS rank, PULocationID, trips
+        FROM c)
+SELECT rank, PULocationID, trips, {_R.format(x="100.0 * trips / (SELECT count(*) FROM kept)", d=4)} AS share_pct
+FROM r WHERE rank <= 10
+"""

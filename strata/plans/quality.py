@@ -16,6 +16,7 @@ from strata.operators import profiles, rules
 from strata.operators.quantiles import approx_quantiles, exact_quantiles_linear
 from strata.operators.ranking import top_rows_per_group
 from strata.plans import trips
+from strata.plans.layers import TRIP_LAYERS_SQL
 from strata.plans.run import TripRun
 from strata.sources.ingest import path_partitions
 
@@ -235,3 +236,141 @@ def silver_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.groupBy("pickup_date").agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("source_file").alias("files"),
         count_true(late).alias("late_rows"))
+
+
+# Reference SQL (DuckDB) for the reports above whose result it states exactly.
+_R2 = "CAST(round(CAST({x} AS DECIMAL(38,10)), 2) AS DOUBLE)"
+
+MISSING_PASSENGER_BREAKDOWN_SQL = TRIP_LAYERS_SQL + """
+SELECT 'total' AS breakdown, CAST(NULL AS BIGINT) AS code, count(*) AS rows FROM bronze WHERE passenger_count IS NULL
+UNION ALL
+SELECT 'payment_type', payment_type, count(*) FROM bronze WHERE passenger_count IS NULL GROUP BY payment_type
+UNION ALL
+SELECT 'vendor', VendorID, count(*) FROM bronze WHERE passenger_count IS NULL GROUP BY VendorID
+"""
+
+COHORT_QUANTILES_SQL = TRIP_LAYERS_SQL + """
+, cohort AS (SELECT * FROM derived WHERE passenger_count IS NULL)
+SELECT 'total_amount' AS measure, count(total_amount) AS "values",
+       quantile_cont(total_amount, 0.5) AS p50, quantile_cont(total_amount, 0.75) AS p75 FROM cohort
+UNION ALL
+SELECT 'trip_distance', count(trip_distance), quantile_cont(trip_distance, 0.5), quantile_cont(trip_distance, 0.75)
+FROM cohort
+UNION ALL
+SELECT 'trip_duration_minutes', count(trip_duration_minutes), quantile_cont(trip_duration_minutes, 0.5),
+       quantile_cont(trip_duration_minutes, 0.75) FROM cohort
+"""
+
+NEGATIVE_AMOUNT_BREAKDOWN_SQL = TRIP_LAYERS_SQL + f"""
+, g AS (SELECT payment_type, count(*) AS rows FROM bronze WHERE total_amount < 0 GROUP BY payment_type)
+SELECT payment_type, rows, {_R2.format(x="100.0 * rows / sum(rows) OVER ()")} AS share_pct FROM g
+ORDER BY rows DESC, payment_type ASC NULLS LAST
+"""
+
+_FLAG_PCT = ", ".join(
+    _R2.format(x=f"100.0 * count(*) FILTER (WHERE {cond}) / count(*)") + f" AS {name}"
+    for name, cond in [("pct_missing_passenger", "NOT has_passenger_information"),
+                       ("pct_invalid_passenger", "NOT has_valid_passenger_count"),
+                       ("pct_negative_amount", "has_negative_amount"), ("pct_disputed", "is_disputed_trip"),
+                       ("pct_invalid_distance", "NOT has_valid_distance")])
+MONTHLY_FLAG_RATES_SQL = TRIP_LAYERS_SQL + f"""
+SELECT pickup_month, count(*) AS trips, {_FLAG_PCT} FROM kept GROUP BY pickup_month
+"""
+
+NULL_PROFILE_SQL = TRIP_LAYERS_SQL + """
+SELECT count(*) AS total_records,
+       count(*) FILTER (WHERE VendorID IS NULL) AS null_vendor_id,
+       count(*) FILTER (WHERE total_amount IS NULL) AS null_total_amount,
+       count(*) FILTER (WHERE tpep_pickup_datetime IS NULL) AS null_pickup_datetime,
+       count(*) FILTER (WHERE tpep_dropoff_datetime IS NULL) AS null_dropoff_datetime,
+       count(*) FILTER (WHERE pickup_date IS NULL) AS null_pickup_date,
+       count(*) FILTER (WHERE pickup_hour IS NULL) AS null_pickup_hour
+FROM kept
+"""
+
+RANGE_PROFILE_SQL = TRIP_LAYERS_SQL + """
+SELECT min(pickup_date) AS min_pickup_date, max(pickup_date) AS max_pickup_date,
+       min(trip_duration_minutes) AS min_trip_duration_minutes, max(trip_duration_minutes) AS max_trip_duration_minutes,
+       min(total_amount) AS min_total_amount, max(total_amount) AS max_total_amount,
+       min(trip_distance) AS min_trip_distance, max(trip_distance) AS max_trip_distance
+FROM kept
+"""
+
+RETENTION_REPORT_SQL = TRIP_LAYERS_SQL + f"""
+, c AS (SELECT (SELECT count(*) FROM bronze) AS b, (SELECT count(*) FROM kept) AS s)
+SELECT b AS bronze_records, s AS silver_records, b - s AS removed_records,
+       CASE WHEN b > 0 THEN {_R2.format(x="100.0 * (b - s) / b")} END AS removed_pct,
+       CASE WHEN b > 0 THEN {_R2.format(x="100.0 * s / b")} END AS retained_pct
+FROM c
+"""
+
+_NUMERIC = ["VendorID", "passenger_count", "trip_distance", "RatecodeID", "PULocationID", "DOLocationID",
+            "payment_type", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+            "improvement_surcharge", "total_amount", "congestion_surcharge", "airport_fee"]
+COLUMN_PROFILE_SQL = TRIP_LAYERS_SQL + "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls,
+       count(*) FILTER (WHERE {c} = 0) AS zeros, count(*) FILTER (WHERE {c} < 0) AS negatives,
+       CAST(min({c}) AS DOUBLE) AS min_value, CAST(max({c}) AS DOUBLE) AS max_value,
+       avg(CAST({c} AS DOUBLE)) AS mean_value FROM bronze"""
+    for c in _NUMERIC)
+
+_PERIOD = "(tpep_pickup_datetime >= TIMESTAMP '2023-01-01' AND tpep_pickup_datetime < TIMESTAMP '2023-06-01')"
+_DURATION = "(trip_duration_minutes > 0)"
+_MOVEMENT = "(NOT (trip_distance = 0 AND trip_duration_minutes < 1))"
+_FIRST = (f"CASE WHEN NOT coalesce({_PERIOD}, false) THEN 'period' "
+          f"WHEN NOT coalesce({_DURATION}, false) THEN 'positive_duration' "
+          f"WHEN NOT coalesce({_MOVEMENT}, false) THEN 'no_movement' END")
+
+FILE_QUALITY_REPORT_SQL = TRIP_LAYERS_SQL + f"""
+, f AS (SELECT *, {_FIRST} AS first_fail FROM derived)
+SELECT source_file, count(*) AS bronze_rows, count(*) FILTER (WHERE first_fail IS NULL) AS silver_rows,
+       count(*) FILTER (WHERE first_fail = 'period') AS removed_period,
+       count(*) FILTER (WHERE first_fail = 'positive_duration') AS removed_duration,
+       count(*) FILTER (WHERE first_fail = 'no_movement') AS removed_no_movement,
+       count(*) FILTER (WHERE first_fail IS NULL AND total_amount < 0) AS negative_amount,
+       count(*) FILTER (WHERE first_fail IS NULL AND passenger_count IS NULL) AS missing_passenger,
+       count(*) FILTER (WHERE first_fail IS NULL AND NOT (trip_distance > 0)) AS zero_or_negative_distance
+FROM f GROUP BY source_file
+"""
+
+RULE_IMPACT_SQL = TRIP_LAYERS_SQL + f"""
+, f AS (SELECT *, {_FIRST} AS first_fail FROM derived)
+SELECT 'period' AS rule, 1 AS rule_order, count(*) FILTER (WHERE NOT coalesce({_PERIOD}, false)) AS failing_rows,
+       count(*) FILTER (WHERE first_fail = 'period') AS first_failing_rows FROM f
+UNION ALL
+SELECT 'positive_duration', 2, count(*) FILTER (WHERE NOT coalesce({_DURATION}, false)),
+       count(*) FILTER (WHERE first_fail = 'positive_duration') FROM f
+UNION ALL
+SELECT 'no_movement', 3, count(*) FILTER (WHERE NOT coalesce({_MOVEMENT}, false)),
+       count(*) FILTER (WHERE first_fail = 'no_movement') FROM f
+"""
+
+_GENERIC = (f"coalesce({_PERIOD}, false) AND coalesce({_DURATION}, false) AND coalesce({_MOVEMENT}, false)")
+RULESET_COMPARISON_SQL = TRIP_LAYERS_SQL + f"""
+, c AS (SELECT count(*) AS n,
+        count(*) FILTER (WHERE NOT ({_GENERIC})) AS final_removed,
+        count(*) FILTER (WHERE NOT ({_GENERIC} AND coalesce(passenger_count > 0, false)
+                                 AND coalesce(trip_distance > 0, false) AND coalesce(total_amount > 0, false)))
+          AS generic_removed
+        FROM derived)
+SELECT 'final' AS rule_set, final_removed AS removed_rows,
+       CASE WHEN n > 0 THEN {_R2.format(x="100.0 * final_removed / n")} END AS removed_pct FROM c
+UNION ALL
+SELECT 'generic', generic_removed, CASE WHEN n > 0 THEN {_R2.format(x="100.0 * generic_removed / n")} END FROM c
+"""
+
+LATE_ARRIVAL_REPORT_SQL = TRIP_LAYERS_SQL + """
+SELECT year AS file_year, month AS file_month, strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month,
+       CASE WHEN tpep_pickup_datetime IS NULL THEN NULL
+            WHEN year(tpep_pickup_datetime) * 100 + month(tpep_pickup_datetime) = year * 100 + month THEN 'same'
+            WHEN year(tpep_pickup_datetime) * 100 + month(tpep_pickup_datetime) < year * 100 + month THEN 'earlier'
+            ELSE 'later' END AS relation,
+       count(*) AS rows
+FROM bronze GROUP BY ALL
+"""
+
+SILVER_PARTITION_COUNTS_SQL = TRIP_LAYERS_SQL + """
+SELECT pickup_date, count(*) AS rows, count(DISTINCT source_file) AS files,
+       count(*) FILTER (WHERE year <> year(pickup_date) OR month <> month(pickup_date)) AS late_rows
+FROM kept GROUP BY pickup_date
+"""
