@@ -37,6 +37,8 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        # tables this store created: a same-named table of another run is never appended to
+        self._owned: set[str] = set()
 
     def location(self, name: str) -> str:
         """Folder of table ``name`` (``layer.table``)."""
@@ -62,28 +64,33 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(name)
+        self._owned.add(name)
         return self.read(name, columns=df.columns)
 
     def append(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-        """Append rows, creating the table on first use."""
+        """Append rows, creating the table (under this store's root) on first use."""
         if self.exists(name):
             table_cols = self.spark.table(name).columns
             df.select(*table_cols).write.format(self.fmt).mode("append").insertInto(name)
+            self.spark.catalog.refreshTable(name)
         else:
-            self._ensure_namespace(name)
-            writer = df.write.format(self.fmt).mode("append").option("path", self.location(name))
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.saveAsTable(name)
+            self.write(df, name, partition_by=partition_by)
 
     def replace_partitions(self, df: DataFrame, name: str) -> None:
         """Overwrite only the partitions present in ``df`` (dynamic partition overwrite)."""
         table_cols = self.spark.table(name).columns
-        (df.select(*table_cols).write.format(self.fmt).mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True))
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(key)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            df.select(*table_cols).write.format(self.fmt).insertInto(name, overwrite=True)
+        finally:
+            self.spark.conf.set(key, before)
+        self.spark.catalog.refreshTable(name)
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name)
+        """Whether this store created ``name`` (and it is still in the catalog)."""
+        return name in self._owned and self.spark.catalog.tableExists(name)
 
     def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         """The stored table; ``columns`` restores the written column order (partition columns
