@@ -55,13 +55,16 @@ def bronze_from_records(records: DataFrame, plan: DataFrame, landing_root: str,
     taken from that path, and the run's ingestion time. Repeated rows stay. ``raw_path`` names an
     extra column that keeps the raw object's path, for reports per raw file.
     """
+    # lineage columns are computed once per file in the small plan, not once per row
+    landed = landed_path(landing_root, "destination")
+    parts = path_partitions(landed)
     ingested = (plan.where(F.col("status") == "ingested")
-                .select(F.col("path").alias("source_file"), landed_path(landing_root, "destination").alias("landed")))
-    rows = join_small(records, ingested, on="source_file")
-    parts = path_partitions(F.col("landed"))
+                .select(F.col("path").alias("source_file"), landed.alias("landed"),
+                        parts["year"].alias("file_year"), parts["month"].alias("file_month")))
+    rows = join_small(records, ingested, on="source_file", size_hint=plan)
     return rows.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in trips.STANDARD_SCHEMA.fields],
-        F.col("landed").alias("source_file"), parts["year"].alias("year"), parts["month"].alias("month"),
+        F.col("landed").alias("source_file"), F.col("file_year").alias("year"), F.col("file_month").alias("month"),
         run_ts.alias("ingestion_timestamp"),
         *([F.col("source_file").alias(raw_path)] if raw_path else []),
     )
