@@ -33,8 +33,13 @@ class TripRun:
 
     @cached_property
     def plan(self) -> DataFrame:
-        """Per raw Parquet object: ingest status, year, month and landing destination."""
-        return layers.file_plan(self.input("raw_files"), self.input("file_columns"))
+        """Per raw Parquet object: ingest status, year, month and landing destination.
+
+        The plan is file metadata (one row per file, like Spark's own file index), so it is
+        computed once per run and kept as a local table that later joins broadcast for free.
+        """
+        plan = layers.file_plan(self.input("raw_files"), self.input("file_columns"))
+        return self.spark.createDataFrame(plan.collect(), plan.schema)
 
     @cached_property
     def bronze(self) -> DataFrame:
@@ -78,7 +83,8 @@ class TripRun:
 
     @cached_property
     def stored_gold(self) -> tuple[DataFrame, DataFrame]:
-        """Both Gold tables written from stored Silver, read back (monthly, hourly)."""
-        monthly = self.store.write(layers.gold_monthly(self.stored_silver, self.ts), trips.GOLD_MONTHLY_TABLE)
-        hourly = self.store.write(layers.gold_hourly(self.stored_silver, self.ts), trips.GOLD_HOURLY_TABLE)
+        """Both Gold tables written from Silver, read back (monthly, hourly)."""
+        self.require_ingested()
+        monthly = self.store.write(layers.gold_monthly(self.silver, self.ts), trips.GOLD_MONTHLY_TABLE)
+        hourly = self.store.write(layers.gold_hourly(self.silver, self.ts), trips.GOLD_HOURLY_TABLE)
         return monthly, hourly
