@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import round_half_away
@@ -42,15 +42,39 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float, count_name: str = "
             .select(key, count_name, total.alias(total_name)))
 
 
-def top_rows_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
+def _local_top_k(group: list[str], order: list[tuple[str, bool]], k: int, schema):
+    """Per task: keep the first ``k`` rows of each group seen so far (memory k x groups)."""
+    def run(batches):
+        import pandas as pd
+        import pyarrow as pa
+
+        names = [c for c, _ in order]
+        ascending = [a for _, a in order]
+        kept = None
+        for batch in batches:
+            frame = pa.Table.from_batches([batch]).to_pandas(types_mapper=pd.ArrowDtype)
+            frame = frame if kept is None else pd.concat([kept, frame], ignore_index=True)
+            frame = frame.sort_values(names, ascending=ascending, na_position="first", kind="stable")
+            kept = frame.groupby(group, dropna=False, sort=False).head(k)
+        if kept is not None and len(kept):
+            table = pa.Table.from_pandas(kept, preserve_index=False).select(schema.names)
+            yield from table.cast(schema).to_batches()
+    return run
+
+
+def top_rows_per_group(df: DataFrame, group: Sequence[str], order: Sequence[tuple[str, bool]], k: int,
                        rank_name: str = "rank") -> DataFrame:
-    """The first ``k`` rows of each group by ``order``, numbered 1..k.
+    """The first ``k`` rows of each group by ``order`` ((column, ascending) pairs), numbered 1..k.
 
-    Each task first keeps only its own top ``k`` per group (a window over the task's rows), so the
-    shuffle carries at most k rows per group and task, even for a group holding most of the data.
+    Each task first keeps only its own top ``k`` per group in a ``mapInArrow`` pass (no shuffle),
+    so the exchange before the final ranking window carries at most k rows per group and task,
+    even for a group holding most of the data.
     """
-    w = Window.partitionBy(*group).orderBy(*order)
-    local = (df.withColumn("__pid", F.spark_partition_id())
-             .withColumn("__local", F.row_number().over(Window.partitionBy("__pid", *group).orderBy(*order)))
-             .where(F.col("__local") <= k).drop("__pid", "__local"))
+    import pyarrow as pa
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    schema = to_arrow_schema(df.schema)
+    local = df.mapInArrow(_local_top_k(list(group), list(order), k, pa.schema(schema)), df.schema)
+    cols = [F.col(c).asc_nulls_first() if a else F.col(c).desc_nulls_last() for c, a in order]
+    w = Window.partitionBy(*group).orderBy(*cols)
     return local.withColumn(rank_name, F.row_number().over(w).cast("int")).where(F.col(rank_name) <= k)

@@ -184,7 +184,7 @@ def negative_amount_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three most negative Bronze trips of each payment type."""
     run = TripRun(spark, tables_dir)
     neg = run.bronze.where(F.col("total_amount") < 0)
-    top = top_rows_per_group(neg, ["payment_type"], [F.col("total_amount").asc()], 3, rank_name="example_rank")
+    top = top_rows_per_group(neg, ["payment_type"], [("total_amount", True)], 3, rank_name="example_rank")
     return top.select("payment_type", "example_rank", "total_amount", "fare_amount", "trip_distance",
                       "tpep_pickup_datetime", "VendorID", "source_file")
 

@@ -34,10 +34,10 @@ def test_repeat_report_matches_counting(spark):
 
 def test_top_rows_per_group_with_hot_group(spark):
     rng = random.Random(5)
-    rows = [("hot" if i % 3 else f"g{i % 7}", rng.uniform(-100, 0)) for i in range(3000)]
+    rows = [("hot" if i % 3 else (None if i % 7 == 0 else f"g{i % 7}"), rng.uniform(-100, 0)) for i in range(3000)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(8)
     got = collections.defaultdict(list)
-    for r in top_rows_per_group(df, ["g"], [F.col("v").asc()], 3).collect():
+    for r in top_rows_per_group(df, ["g"], [("v", True)], 3).collect():
         got[r.g].append((r["rank"], r.v))
     for g in {g for g, _ in rows}:
         want = sorted(v for gg, v in rows if gg == g)[:3]
