@@ -57,21 +57,31 @@ def _with_key(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]
     return df.withColumn(_KEY, F.lit(0)), [_KEY]
 
 
-def value_at_ranks(df: DataFrame, value: str, ranks: DataFrame, keys: Sequence[str] = (),
+def value_counts(df: DataFrame, value: str, keys: Sequence[str] = (), checkpoint: bool = True) -> DataFrame:
+    """Rows per distinct (group, value), NULL and NaN dropped: columns keys..., v, cnt.
+
+    A partial aggregate, so a value held by a third of all rows is one entry per task. With
+    ``checkpoint`` the (much smaller) result is written once to the checkpoint folder, so the
+    several passes of an exact quantile read it instead of rescanning the input.
+    """
+    v = clean_double(value)
+    counts = (df.select(*keys, v.alias("v")).where(F.col("v").isNotNull())
+              .groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("cnt")))
+    return counts.checkpoint(eager=True) if checkpoint else counts
+
+
+def value_at_ranks(counts: DataFrame, ranks: DataFrame, keys: Sequence[str] = (),
                    buckets: int = 128) -> DataFrame:
     """Exact order statistics: for each row of ``ranks`` the ``rank``-th smallest value (1-based).
 
-    ``df`` holds the values (NULL and NaN ignored) and optional group columns ``keys``;
-    ``ranks`` holds the group columns, a ``rank`` column and any other tag columns, which are
-    carried through. Ranks outside 1..n find no value and are dropped.
+    ``counts`` is a :func:`value_counts` table; ``ranks`` holds the group columns, a ``rank``
+    column and any other tag columns, which are carried through. Output adds ``v`` (the value)
+    and ``at_most`` (values at most it). Ranks outside 1..n find no value and are dropped.
     """
     drop_key = not keys
-    df, keys = _with_key(df, keys)
+    counts, keys = _with_key(counts, keys)
     if drop_key:
         ranks = ranks.withColumn(_KEY, F.lit(0))
-    v = clean_double(value)
-    counts = (df.select(*keys, v.alias("v")).where(F.col("v").isNotNull())
-              .groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("cnt")))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*keys).agg(
         F.percentile_approx("v", F.array(*[F.lit(p) for p in probs]), F.lit(buckets * 20)).alias("bounds"))
@@ -98,6 +108,12 @@ def value_at_ranks(df: DataFrame, value: str, ranks: DataFrame, keys: Sequence[s
     return found.drop(_KEY) if drop_key else found
 
 
+def _sizes_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    if keys:
+        return counts.groupBy(*keys).agg(F.sum("cnt").cast("long").alias("values"))
+    return counts.agg(F.coalesce(F.sum("cnt"), F.lit(0)).cast("long").alias("values"))
+
+
 def group_sizes(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
     """Non-NULL, non-NaN value count per group (a single row when there are no keys)."""
     v = clean_double(value)
@@ -118,10 +134,11 @@ def exact_quantiles_disc(df: DataFrame, value: str, probs: Sequence[float], keys
     One row per group and probability: keys..., p, values (n), value (NULL when n is 0), and
     at_most, the number of values at most ``value``.
     """
-    sizes = sizes if sizes is not None else group_sizes(df, value, keys)
+    counts = value_counts(df, value, keys)
+    sizes = sizes if sizes is not None else _sizes_from_counts(counts, keys)
     wanted = _with_probs(sizes, probs)
     wanted = wanted.withColumn("rank", F.greatest(F.ceil(F.col("p") * F.col("values")), F.lit(1)).cast("long"))
-    found = value_at_ranks(df, value, wanted.select(*keys, "p", "rank"), keys).withColumnRenamed("v", "value")
+    found = value_at_ranks(counts, wanted.select(*keys, "p", "rank"), keys).withColumnRenamed("v", "value")
     return (wanted.join(found, on=[*keys, "p", "rank"], how="left")
             .select(*keys, "p", "values", F.when(F.col("values") > 0, F.col("value")).alias("value"),
                     F.coalesce("at_most", F.lit(0)).alias("at_most")))
@@ -133,7 +150,8 @@ def exact_quantiles_linear(df: DataFrame, value: str, probs: Sequence[float],
 
     One row per group and probability: keys..., p, values, value (NULL when n is 0).
     """
-    sizes = sizes if sizes is not None else group_sizes(df, value, keys)
+    counts = value_counts(df, value, keys)
+    sizes = sizes if sizes is not None else _sizes_from_counts(counts, keys)
     pos = (F.col("values") - 1) * F.col("p")
     wanted = (_with_probs(sizes, probs)
               .withColumn("lo", (F.floor(pos) + 1).cast("long"))
@@ -141,7 +159,7 @@ def exact_quantiles_linear(df: DataFrame, value: str, probs: Sequence[float],
               .withColumn("frac", pos - F.floor(pos)))
     ranks = (wanted.select(*keys, "p", F.col("lo").alias("rank"))
              .unionByName(wanted.select(*keys, "p", F.col("hi").alias("rank"))).distinct())
-    found = value_at_ranks(df, value, ranks, keys).drop("at_most")
+    found = value_at_ranks(counts, ranks, keys).drop("at_most")
     lo = found.select(*keys, "p", F.col("rank").alias("lo"), F.col("v").alias("x_lo"))
     hi = found.select(*keys, "p", F.col("rank").alias("hi"), F.col("v").alias("x_hi"))
     out = (wanted.join(lo, on=[*keys, "p", "lo"], how="left").join(hi, on=[*keys, "p", "hi"], how="left")
