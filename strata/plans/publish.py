@@ -21,6 +21,12 @@ from strata.plans.run import TripRun
 # Lower bounds (minutes) of the trip-duration histogram buckets; the last bucket is open-ended.
 DURATION_EDGES = [0, 1, 5, 10, 20, 30, 60, 180]
 
+# The serving reads, as Spark SQL over the catalogued Gold tables.
+SERVE_MONTHLY_QUERY = "SELECT pickup_month, avg_total_amount, total_trips FROM {table} ORDER BY pickup_month"
+SERVE_HOURLY_QUERY = ("SELECT pickup_hour, avg_passenger_count, valid_passenger_records FROM {table} "
+                      "ORDER BY pickup_hour")
+
+
 def _month() -> dict:
     return {"pickup_month": month_start("pickup_date")}
 
@@ -41,15 +47,15 @@ def hourly_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def serve_monthly_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly question, read from the stored Gold table in month order."""
     run = TripRun(spark, tables_dir)
-    monthly, _ = run.stored_gold
-    return monthly.select("pickup_month", "avg_total_amount", "total_trips").orderBy("pickup_month")
+    run.stored_gold
+    return spark.sql(SERVE_MONTHLY_QUERY.format(table=trips.GOLD_MONTHLY_TABLE))
 
 
 def serve_hourly_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly question, read from the stored Gold table in hour order."""
     run = TripRun(spark, tables_dir)
-    _, hourly = run.stored_gold
-    return hourly.select("pickup_hour", "avg_passenger_count", "valid_passenger_records").orderBy("pickup_hour")
+    run.stored_gold
+    return spark.sql(SERVE_HOURLY_QUERY.format(table=trips.GOLD_HOURLY_TABLE))
 
 
 def dashboard_series(spark: SparkSession, tables_dir: str) -> DataFrame:
