@@ -108,11 +108,13 @@ def fixed_histogram(df: DataFrame, value: str, edges: Sequence[float], lower_nam
 
 
 def mode_by_group(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Most frequent non-NULL value per group (smallest value on ties), with its support.
+    """Most frequent non-NULL value per group (smallest value on ties), with its support and the
+    group's row count (``group_rows``).
 
     Counts are partial aggregates per (group, value); the ranking window runs over those counts.
     """
     counted = (df.where(F.col(value).isNotNull()).groupBy(*keys, value)
                .agg(F.count(F.lit(1)).alias("support")))
     w = Window.partitionBy(*keys).orderBy(F.col("support").desc(), F.col(value).asc())
-    return counted.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r")
+    return (counted.withColumn("group_rows", F.sum("support").over(Window.partitionBy(*keys)))
+            .withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r"))

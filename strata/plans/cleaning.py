@@ -23,6 +23,8 @@ FARE_OUTLIER_RMSE = 4.0
 
 # Distance bands (miles) used to group trips when imputing passenger counts.
 IMPUTE_DISTANCE_BANDS = [0.0, 1.0, 2.0, 5.0, 10.0, 20.0]
+# Fewest valid trips a group needs before its most frequent count is used.
+IMPUTE_MIN_SUPPORT = 1000
 
 
 def silver_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,29 +123,32 @@ def _distance_band() -> F.Column:
     return band
 
 
-def impute_passengers(silver: DataFrame) -> DataFrame:
+def impute_passengers(silver: DataFrame, min_support: int = IMPUTE_MIN_SUPPORT) -> DataFrame:
     """Silver-shaped rows with missing passenger counts filled in.
 
     The filled value is the most frequent valid passenger count among trips of the same vendor,
-    pickup hour and distance band, falling back to vendor and hour, then to all trips. Rows that
-    already have a count keep it; ``passenger_count_imputed`` marks filled rows. The mode tables
-    hold one row per group (vendors x 24 hours x bands), so their joins are small.
+    pickup hour and distance band; a group with fewer than ``min_support`` valid trips defers to
+    vendor and hour, then to vendor, then to all trips, so sparse groups never decide on noise.
+    Rows that already have a count keep it; ``passenger_count_imputed`` marks filled rows. The
+    mode tables hold one row per group (vendors x 24 hours x bands), so their joins are small.
     """
     banded = silver.withColumn("distance_band", _distance_band())
     valid = banded.where(F.col("has_valid_passenger_count"))
-    fine = mode_by_group(valid, ["VendorID", "pickup_hour", "distance_band"], "passenger_count").select(
-        "VendorID", "pickup_hour", "distance_band", F.col("passenger_count").alias("by_band"))
-    coarse = mode_by_group(valid, ["VendorID", "pickup_hour"], "passenger_count").select(
-        "VendorID", "pickup_hour", F.col("passenger_count").alias("by_hour"))
+    levels = [["VendorID", "pickup_hour", "distance_band"], ["VendorID", "pickup_hour"], ["VendorID"]]
+    filled = banded
+    guesses = []
+    for i, keys in enumerate(levels):
+        mode = mode_by_group(valid, keys, "passenger_count")
+        guess = F.when(F.col("group_rows") >= min_support, F.col("passenger_count")).alias(f"guess{i}")
+        filled = filled.join(mode.select(*keys, guess), keys, "left")
+        guesses.append(f"guess{i}")
     overall = mode_by_group(valid.withColumn("__all", F.lit(1)), ["__all"], "passenger_count").select(
         F.col("passenger_count").alias("overall")).scalar()
     missing = F.col("passenger_count").isNull()
-    filled = (banded.join(fine, ["VendorID", "pickup_hour", "distance_band"], "left")
-              .join(coarse, ["VendorID", "pickup_hour"], "left")
-              .withColumn("passenger_count_imputed", missing)
+    filled = (filled.withColumn("passenger_count_imputed", missing)
               .withColumn("passenger_count",
-                          F.when(missing, F.coalesce("by_band", "by_hour", overall)).otherwise(F.col("passenger_count"))))
-    return filled.drop("distance_band", "by_band", "by_hour")
+                          F.when(missing, F.coalesce(*guesses, overall)).otherwise(F.col("passenger_count"))))
+    return filled.drop("distance_band", *guesses)
 
 
 def passenger_count_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
