@@ -39,6 +39,7 @@ class TableStore:
         self.fmt = fmt
         # tables this store created: a same-named table of another run is never appended to
         self._owned: set[str] = set()
+        self._scratch: set[str] = set()
 
     def location(self, name: str) -> str:
         """Folder of table ``name`` (``layer.table``)."""
@@ -99,6 +100,21 @@ class TableStore:
         df = self.spark.table(name)
         return df.select(*columns) if columns else df
 
+    def scratch_path(self, name: str) -> str:
+        """A fresh folder under the run root for intermediate files; this store may remove it."""
+        path = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:8]}"
+        self._scratch.add(path)
+        return path
+
+    def remove_scratch(self, path: str) -> None:
+        """Delete a folder made by :meth:`scratch_path` in this run (never any other path)."""
+        if path not in self._scratch:
+            raise ValueError(f"{path} was not made by this run")
+        jvm = self.spark._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(hpath, True)
+        self._scratch.discard(path)
+
     def snapshot(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once as a plain table under the root and read it back (cuts lineage)."""
         path = f"{self.root}/_snapshots/{name}-{uuid.uuid4().hex[:8]}"
