@@ -51,11 +51,6 @@ def ledger_lines(df: DataFrame, run_id: int, stage: str, status: str, logged_at:
                      logged_at.cast("timestamp").alias("logged_at"))
 
 
-def unfinished(status: DataFrame, stage: str) -> DataFrame:
-    """Files whose latest line for ``stage`` is 'started' or 'failed'."""
-    return status.where((F.col("stage") == stage) & F.col("latest_status").isin("started", "failed"))
-
-
 def succeeded_files(ledger: DataFrame, stage: str) -> DataFrame:
     """Files with at least one 'succeeded' line for ``stage`` (column source_file, distinct)."""
     return (ledger.where((F.col("stage") == stage) & (F.col("status") == "succeeded"))

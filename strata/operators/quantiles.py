@@ -114,14 +114,6 @@ def _sizes_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.agg(F.coalesce(F.sum("cnt"), F.lit(0)).cast("long").alias("values"))
 
 
-def group_sizes(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Non-NULL, non-NaN value count per group (a single row when there are no keys)."""
-    v = clean_double(value)
-    if keys:
-        return df.groupBy(*keys).agg(F.count(v).alias("values"))
-    return df.agg(F.count(v).alias("values"))
-
-
 def _with_probs(sizes: DataFrame, probs: Sequence[float]) -> DataFrame:
     """One row per group and probability (explode of a literal array, no join)."""
     return sizes.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))

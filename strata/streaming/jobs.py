@@ -32,11 +32,6 @@ def bronze_schema() -> T.StructType:
         T.StructField("month", T.IntegerType()), T.StructField("ingestion_timestamp", T.TimestampType())])
 
 
-def silver_schema(spark: SparkSession, store: TableStore) -> T.StructType:
-    """Schema of the stored Silver table (pickup_date is its partition column)."""
-    return store.read(trips.SILVER_TABLE).schema
-
-
 def _run(query, timeout: int | None = None) -> None:
     query.awaitTermination(timeout)
     if query.exception() is not None:
