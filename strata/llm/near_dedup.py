@@ -6,8 +6,8 @@ shifts of one shingle lie side by side in memory, a signature is the minimum ove
 
 Texts with equal shingle sets are one node from the start, so copies cost one signature. Nodes that
 agree on a whole band meet in a bucket. Small buckets compare all their nodes; in large ones every node
-is compared with a leader, which differs from band to band, and those not linked to it are compared
-among themselves. Links are confirmed on the full shingle sets.
+is compared with a leader, and those not linked to it are compared among themselves. Leaders follow a
+few fixed orders of all nodes, so the buckets of one large group mostly share theirs. Links are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ LEAST_AGREEING = 72
 UNIVERSE = 1 << 20
 # Buckets up to this size compare all their nodes with each other at once.
 SMALL_BUCKET = 12
+# Orders that leaders of large buckets are chosen by.
+LEADERS = 4
 
 
 @lru_cache(1)
@@ -158,7 +160,7 @@ def near_groups(docs: DataFrame, address: str | None = None) -> DataFrame:
     buckets = nodes.select("node", F.explode("bands").alias("bucket"))
     leaders, found = 1, None
     while True:
-        heads = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min_by("node", F.xxhash64("bucket", "node")).alias("leader")).where("n > 1")
+        heads = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min_by("node", F.xxhash64(F.pmod("bucket", F.lit(LEADERS)), "node")).alias("leader")).where("n > 1")
         shared = stored(buckets.join(heads, "bucket"), "buckets")
         small = shared.where(F.col("n") <= SMALL_BUCKET).groupBy("bucket").agg(F.array_sort(F.collect_list("node")).alias("nodes")).select(
             F.explode("nodes").alias("a"), "nodes").select("a", F.explode("nodes").alias("b")).where("a < b")
