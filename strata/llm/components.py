@@ -1,4 +1,4 @@
-"""Connected components of a link table, by spreading the smallest node and jumping ahead."""
+"""Connected components of a link table, by contracting every node into its smallest neighbour."""
 
 from __future__ import annotations
 
@@ -11,17 +11,20 @@ from strata.llm.common import stored
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``links`` (columns ``a, b``): the smallest node it reaches.
 
-    Each round a node takes the smallest label among its neighbours, and then the label of that
-    label, so a chain shortens by half. Rounds go on until no label changes.
+    Each round names a node after the smallest of itself and its neighbours and keeps only the links
+    between different names. A dense group so melts into a few names at once, and the rounds end
+    when no link is left.
     """
-    both = stored(links.select(F.col("a").alias("node"), F.col("b").alias("other"))
-                  .union(links.select(F.col("b").alias("node"), F.col("a").alias("other"))), "links")
-    labels = stored(both.groupBy("node").agg(F.least("node", F.min("other")).alias("label")), "labels")
+    links, names = stored(links.select("a", "b").where("a != b").distinct(), "links"), None
     while True:
-        near = both.join(labels.select(F.col("node").alias("other"), "label"), "other").groupBy("node").agg(F.min("label").alias("near"))
-        moved = labels.join(near, "node").select("node", F.col("label").alias("before"), F.least("label", "near").alias("label"))
-        ahead = labels.select(F.col("node").alias("label"), F.col("label").alias("ahead"))
-        after = stored(moved.join(ahead, "label").select("node", "before", F.least("label", "ahead").alias("label")), "labels")
-        labels = after.select("node", "label")
-        if after.where(F.col("label") != F.col("before")).isEmpty():
-            return labels.withColumnRenamed("label", "component")
+        both = links.toDF("node", "other").union(links.select("b", "a"))
+        step = stored(both.groupBy("node").agg(F.least("node", F.min("other")).alias("name")), "names")
+        if names is None:
+            names = step
+        else:
+            later = step.toDF("name", "later")
+            names = stored(names.join(later, "name", "left").select("node", F.coalesce("later", "name").alias("name")), "names")
+        links = stored(links.join(step.toDF("a", "name_a"), "a").join(step.toDF("b", "name_b"), "b").where("name_a != name_b")
+                       .select(F.least("name_a", "name_b").alias("a"), F.greatest("name_a", "name_b").alias("b")).distinct(), "links")
+        if links.isEmpty():
+            return names.toDF("node", "component")
