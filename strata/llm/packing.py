@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 import random
 import re
+import struct
+import unicodedata
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -48,7 +50,10 @@ class WordIds:
     is encoded once and remembered. ``limit`` bounds how many are remembered.
     """
 
-    _PARTS = re.compile(rb"([a-z]+)([!-&(-/:-@\[-`{-~]*)")
+    _PARTS = re.compile(rb"([a-z\x80-\xff]+)([!-&(-/:-@\[-`{-~]*)")
+    # Byte-level vocabularies write printable bytes as themselves and the others, in order, from 256 on.
+    _PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    _ALPHABET = {b: 256 + k for k, b in enumerate(sorted(set(range(256)).difference(_PRINTED)))}
 
     def __init__(self, path: str, limit: int = 400_000):
         self.tokenizer = Tokenizer.from_file(path)
@@ -56,21 +61,23 @@ class WordIds:
         self.known: dict[bytes, bytes] = {}
 
     def _plain(self, part: bytes) -> bytes:
-        """Ids of a part that is all lower-case ASCII letters or all ASCII marks: one word of the model."""
+        """Ids of a part that is all lower-case letters or all ASCII marks: one word of the model."""
         if (ids := self.known.get(part)) is None:
-            found = [t.id for t in self.tokenizer.model.tokenize(part.decode())] if part else []
-            ids = self.known[part] = np.array(found, "<u4").tobytes()
+            found = [t.id for t in self.tokenizer.model.tokenize(part.decode("latin-1").translate(self._ALPHABET))] if part else []
+            ids = self.known[part] = struct.pack(f"<{len(found)}I", *found)
         return ids
 
     def _learn(self, words: set[bytes]) -> None:
         other = []
         for word in words:
-            if m := self._PARTS.fullmatch(word):
+            m = self._PARTS.fullmatch(word)
+            if m and (word.isascii() or ((letters := m[1].decode()).isalpha() and letters.lower() == letters
+                                         and unicodedata.is_normalized("NFC", letters))):
                 self.known[word] = self._plain(m[1]) + self._plain(m[2])
             else:
                 other.append(word)
         for word, found in zip(other, self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
+            self.known[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
 
     def encode(self, text: bytes) -> bytes:
         """Ids of a UTF-8 text as little-endian 32-bit integers."""
