@@ -34,7 +34,8 @@ ASSIGN_NAMES = ("passw", "secret", "token", "api")
 LEARNED = "learned"
 
 # Windows that the model learns from, at most: those with the smallest hashed texts.
-MAX_WINDOWS = 4_000
+MAX_WINDOWS = 3_000
+LONGEST_WINDOW = 24
 MIN_SECRET = 12
 CONTEXT = 4
 N_FEATURES = 1 << 13
@@ -189,7 +190,7 @@ def fit_tags(examples: list[tuple[Window, list[int]]], passes: int = 60, rate: f
         return TagModel(emit, step)
     n, length = len(examples), max(len(t) for _, t in examples)
     width = max(len(f) for w, _ in examples for f in w.features)
-    index = np.full((n, length, width), N_FEATURES)
+    index = np.full((n, length, width), N_FEATURES, np.int32)
     gold, real, shut = np.zeros((n, length), int), np.zeros((n, length), bool), np.ones((n, length), bool)
     for i, (window, tags) in enumerate(examples):
         for k, f in enumerate(window.features):
@@ -199,7 +200,7 @@ def fit_tags(examples: list[tuple[Window, list[int]]], passes: int = 60, rate: f
     pairs = np.einsum("nta,ntb->ab", target[:, :-1], target[:, 1:])
     seen_emit, seen_step = np.full_like(emit, 1e-8), np.full_like(step, 1e-8)
     for _ in range(passes):
-        scores = emit[index].sum(axis=2)
+        scores = emit.astype(np.float32)[index].sum(axis=2).astype(float)
         scores[shut, 1:] = BARRED
         ahead, behind = np.empty_like(scores), np.zeros_like(scores)
         ahead[:, 0] = scores[:, 0] + FIRST
@@ -227,7 +228,7 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for text in batch.column("text").to_pylist():
             found = pattern_spans(text)
-            rows += [(w.features, w.open, pattern_tags(found, w)) for w in windows(text) if len(w.spans) <= 40]
+            rows += [(w.features, w.open, pattern_tags(found, w)) for w in windows(text) if len(w.spans) <= LONGEST_WINDOW]
         yield pa.RecordBatch.from_arrays(
             [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(
                 (pa.list_(pa.list_(pa.int32())), pa.list_(pa.bool_()), pa.list_(pa.int32())))], ["features", "open", "tags"])
