@@ -141,32 +141,34 @@ def labelled_statistics(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_
                   "labelled")
 
 
-def _cuts(rows: DataFrame) -> dict[str, list[float]]:
+def _options(rows: DataFrame) -> list[tuple[Condition, float]]:
+    """Conditions to try, each with the share of the measure's range that its cut's gap spans."""
     shares = [i / (CUTS + 1) for i in range(1, CUTS + 1)]
     found = rows.agg(*(F.percentile_approx(m, shares, 2000).alias(m) for m in MEASURES)).first()
     values = {m: sorted(set(found[m] or [])) for m in MEASURES}
-    return {m: [a + (b - a) / part for a, b in zip(v, v[1:], strict=False) for part in (8, 2)] for m, v in values.items()}
+    return [(Condition(m, above, a + (b - a) / part), (b - a) / (v[-1] - v[0])) for m, v in values.items()
+            for a, b in zip(v, v[1:], strict=False) for part in (8, 2) for above in (True, False)]
 
 
-def _grow(rows: DataFrame, cuts: dict[str, list[float]]) -> Rule:
-    """Add the condition that leaves the best mix of poor documents, until none is left to shed.
+def _grow(rows: DataFrame, options: list[tuple[Condition, float]]) -> Rule:
+    """Add the condition that leaves the best mix of poor documents, until no good one is left.
 
+    Among equals the cut in the widest gap wins, since it is the least likely to be luck.
     Each step is one aggregate over the growing part: poor and good rows at every cut.
     """
     rule: Rule = ()
-    options = [Condition(m, above, cut) for m, at in cuts.items() for cut in at for above in (True, False)]
-    while len(rule) < MAX_CONDITIONS:
+    while options and len(rule) < MAX_CONDITIONS:
         match = matches(rule, F.col)
         counts = rows.where(F.col("growing") & match).select(
-            "poor", F.posexplode(F.array(*(c.holds(F.col(c.measure)) for c in options)))).where("col").groupBy("pos").agg(
+            "poor", F.posexplode(F.array(*(c.holds(F.col(c.measure)) for c, _ in options)))).where("col").groupBy("pos").agg(
             F.count_if("poor").alias("poor"), F.count("*").alias("all")).collect()
         good_enough = [r for r in counts if r["poor"] >= MIN_COVER]
         if not good_enough:
             break
         # precision shrunk towards a half, so that a few lucky rows do not win
-        worth = {r["pos"]: ((r["poor"] + 1) / (r["all"] + 2), r["poor"], -r["pos"]) for r in good_enough}
+        worth = {r["pos"]: ((r["poor"] + 1) / (r["all"] + 2), options[r["pos"]][1], r["poor"], -r["pos"]) for r in good_enough}
         best = max(good_enough, key=lambda r: worth[r["pos"]])
-        rule += (options[best["pos"]],)
+        rule += (options[best["pos"]][0],)
         if best["poor"] == best["all"]:
             break
     return rule
@@ -189,9 +191,9 @@ def _prune(rows: DataFrame, rule: Rule) -> Rule | None:
 def learn_rules(rows: DataFrame) -> list[Rule]:
     """Rules that recognise poor documents, in the order learned; none if there is nothing to learn from."""
     rules: list[Rule] = []
-    cuts = _cuts(rows)
+    options = _options(rows)
     while True:
-        rule = _prune(rows, _grow(rows, cuts))
+        rule = _prune(rows, _grow(rows, options))
         if rule is None:
             return rules
         rules.append(rule)

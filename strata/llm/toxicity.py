@@ -65,8 +65,17 @@ def severity_grades(rows: np.ndarray, slots: np.ndarray, counts: np.ndarray, tox
     return np.where(toxic, 1 + (held[:, None] > np.quantile(held[toxic], [1 / 3, 2 / 3])).sum(axis=1), 0)
 
 
+def telling_words(rows: np.ndarray, slots: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Which word slots toxic and other texts use at rates that differ by over six standard errors."""
+    n_bad, n_good = toxic.sum(), (~toxic).sum()
+    bad, good = (np.bincount(slots[own[rows]], minlength=N_WORDS) for own in (toxic, ~toxic))
+    share = (bad + good) / len(toxic)
+    error = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / max(n_bad, 1) + 1 / max(n_good, 1)))
+    return np.abs(bad / max(n_bad, 1) - good / max(n_good, 1)) > 6 * error
+
+
 def fit_severity(rows: np.ndarray, slots: np.ndarray, grades: np.ndarray, passes: int = 300, rate: float = 0.2,
-                 shrink: float = 2e-4) -> SeverityModel:
+                 shrink: float = 1e-5) -> SeverityModel:
     """Maximum likelihood of the grades under a logistic cumulative link, by scaled gradient steps."""
     n = len(grades)
     weights, first, gaps = np.zeros(N_WORDS), 2.0, np.zeros(GRADES - 2)
@@ -120,7 +129,8 @@ def learn_severity(docs: DataFrame, labels: DataFrame) -> SeverityModel:
     sizes = found["slots"].map(len).to_numpy() // 4
     rows = np.repeat(np.arange(len(found)), sizes)
     slots, counts = (np.frombuffer(b"".join(found[c]), np.int32) for c in ("slots", "counts"))
-    return fit_severity(rows, slots, severity_grades(rows, slots, counts, toxic))
+    grades, telling = severity_grades(rows, slots, counts, toxic), telling_words(rows, slots, toxic)[slots]
+    return fit_severity(rows[telling], slots[telling], grades)
 
 
 def rate_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
