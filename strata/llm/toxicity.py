@@ -66,12 +66,12 @@ def severity_grades(rows: np.ndarray, slots: np.ndarray, counts: np.ndarray, tox
 
 
 def telling_words(rows: np.ndarray, slots: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Which word slots toxic and other texts use at rates that differ by over six standard errors."""
+    """Which word slots toxic and other texts use at rates that differ by over five standard errors."""
     n_bad, n_good = toxic.sum(), (~toxic).sum()
     bad, good = (np.bincount(slots[own[rows]], minlength=N_WORDS) for own in (toxic, ~toxic))
     share = (bad + good) / len(toxic)
     error = np.sqrt(np.maximum(share * (1 - share), 1e-12) * (1 / max(n_bad, 1) + 1 / max(n_good, 1)))
-    return np.abs(bad / max(n_bad, 1) - good / max(n_good, 1)) > 6 * error
+    return np.abs(bad / max(n_bad, 1) - good / max(n_good, 1)) > 5 * error
 
 
 def fit_severity(rows: np.ndarray, slots: np.ndarray, grades: np.ndarray, passes: int = 300, rate: float = 0.2,
