@@ -24,12 +24,10 @@ def ntz_literal(text: str) -> Column:
 def wall_clock_seconds(ts: ColumnOrName) -> Column:
     """Whole seconds since 1970-01-01 00:00:00 of a wall-clock time, fractions cut.
 
-    Built from calendar fields, so the value does not depend on the session time zone and a
-    daylight-saving change does not shorten or lengthen a trip.
+    A time without a zone counts as it stands in any session time zone, so a daylight-saving change
+    does not shorten or lengthen a trip.
     """
-    t = _col(ts)
-    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
-    return days * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+    return F.unix_timestamp(_col(ts))
 
 
 def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:

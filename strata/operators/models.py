@@ -8,6 +8,8 @@ through a scalar subquery.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,7 +55,7 @@ def residual_outliers(df: DataFrame, model: DataFrame, y: str, x1: str, x2: str,
             .where(F.abs(F.col("residual")) > F.lit(k) * mdl.getField("rmse")))
 
 
-def sigma_clip(values: DataFrame, value: str, sigmas: float = 3.0, max_iterations: int = 1000) -> dict:
+def sigma_clip(values: DataFrame, value: str, sigmas: float = 3.0) -> dict:
     """Repeated k-sigma clipping of a value column until no value is removed.
 
     The distinct values and their counts are written once to a checkpoint (a table in the
@@ -81,7 +83,7 @@ def sigma_clip(values: DataFrame, value: str, sigmas: float = 3.0, max_iteration
         new_lo, new_hi = mean - sigmas * std, mean + sigmas * std
         kept = counts.where((F.col("v") >= new_lo) & (F.col("v") <= new_hi)
                             & (F.col("v") >= lo) & (F.col("v") <= hi)).agg(F.sum("c").alias("k")).first()["k"] or 0
-        if kept == size or iterations >= max_iterations:
+        if kept == size:
             return dict(iterations=iterations, lower_bound=new_lo, upper_bound=new_hi, mean=mean,
                         kept_values=size, removed_values=start - size)
         lo, hi = max(lo, new_lo), min(hi, new_hi)
@@ -107,14 +109,21 @@ def fixed_histogram(df: DataFrame, value: str, edges: Sequence[float], lower_nam
         F.col("lo").cast("int").alias(lower_name), F.col("cnt").alias(count_name), share.alias("share_pct"))
 
 
-def mode_by_group(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Most frequent non-NULL value per group (smallest value on ties), with its support and the
-    group's row count (``group_rows``).
+def smoothed_mode(counts: DataFrame, keys: Sequence[str], value: str, weight: float = 50.0) -> DataFrame:
+    """Likeliest value of each group of ``keys``, most general key first, from a table of counts.
 
-    Counts are partial aggregates per (group, value); the ranking window runs over those counts.
+    ``counts`` has the keys, ``value`` and ``support``; rows with a NULL value only name a group. A group's
+    share of a value is its own count plus ``weight`` times the share in the group one key
+    shorter, over its rows plus ``weight``. So sparse groups lean on the wider ones, at every size
+    and without a threshold. Ties go to the smallest value. Columns: the keys and ``value``.
     """
-    counted = (df.where(F.col(value).isNotNull()).groupBy(*keys, value)
-               .agg(F.count(F.lit(1)).alias("support")))
-    w = Window.partitionBy(*keys).orderBy(F.col("support").desc(), F.col(value).asc())
-    return (counted.withColumn("group_rows", F.sum("support").over(Window.partitionBy(*keys)))
-            .withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r"))
+    values = counts.where(F.col(value).isNotNull()).agg(F.array_sort(F.collect_set(value))).scalar()
+    cells = (counts.select(*keys).distinct().withColumn(value, F.explode(values))
+             .join(counts.select(*[F.col(k).alias(f"own_{k}") for k in keys], F.col(value).alias("own_value"), "support"),
+                   reduce(and_, (F.col(k).eqNullSafe(F.col(f"own_{k}")) for k in keys)) & (F.col(value) == F.col("own_value")), "left")
+             .select(*keys, value, F.coalesce("support", F.lit(0)).alias("support")))
+    for level in range(len(keys) + 1):
+        group = Window.partitionBy(*(keys[:level] or [F.lit(0)]))
+        own, rows = F.sum("support").over(Window.partitionBy(*keys[:level], value)), F.sum("support").over(group)
+        cells = cells.withColumn("share", F.try_divide(own, rows) if level == 0 else (own + weight * F.col("share")) / (rows + weight))
+    return cells.groupBy(*keys).agg(F.max_by(value, F.struct("share", -F.col(value))).alias(value))

@@ -92,9 +92,12 @@ def breakdown(df: DataFrame, keys: Mapping[str, str], total_label: str = "total"
     sets = [[]] + [[k] for k in key_cols]
     agg = tagged.groupingSets(sets, *key_cols).agg(
         *[F.grouping(k).alias(f"g{i}") for i, k in enumerate(key_cols)], F.count(F.lit(1)).alias("rows"))
+    # without any row the grand total is a row of its own
+    none = df.limit(1).agg(F.count(F.lit(1)).alias("rows")).where("rows = 0").select(
+        F.lit(total_label).alias("breakdown"), F.lit(None).cast(code_type).alias("code"), "rows")
     label = F.lit(total_label)
     code = F.lit(None).cast(code_type)
     for i, name in reversed(list(enumerate(labels))):
         label = F.when(F.col(f"g{i}") == 0, F.lit(name)).otherwise(label)
         code = F.when(F.col(f"g{i}") == 0, F.col(f"k{i}")).otherwise(code)
-    return agg.select(label.alias("breakdown"), code.alias("code"), F.col("rows"))
+    return agg.select(label.alias("breakdown"), code.alias("code"), F.col("rows")).union(none)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.columns import percent
 from strata.operators.dedup import drop_repeats, repeat_report
-from strata.operators.models import fit_linear_two, mode_by_group, residual_outliers, sigma_clip
+from strata.operators.joins import join_small
+from strata.operators.models import fit_linear_two, residual_outliers, sigma_clip, smoothed_mode
 from strata.operators.quantiles import approx_threshold, exact_quantiles_disc
 from strata.plans import layers, trips
 from strata.plans.layers import TRIP_LAYERS_SQL
@@ -23,8 +27,6 @@ FARE_OUTLIER_RMSE = 4.0
 
 # Distance bands (miles) used to group trips when imputing passenger counts.
 IMPUTE_DISTANCE_BANDS = [0.0, 1.0, 2.0, 5.0, 10.0, 20.0]
-# Fewest valid trips a group needs before its most frequent count is used.
-IMPUTE_MIN_SUPPORT = 1000
 
 
 def silver_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,32 +125,24 @@ def _distance_band() -> F.Column:
     return band
 
 
-def impute_passengers(silver: DataFrame, min_support: int = IMPUTE_MIN_SUPPORT) -> DataFrame:
+def impute_passengers(silver: DataFrame) -> DataFrame:
     """Silver-shaped rows with missing passenger counts filled in.
 
-    The filled value is the most frequent valid passenger count among trips of the same vendor,
-    pickup hour and distance band; a group with fewer than ``min_support`` valid trips defers to
-    vendor and hour, then to vendor, then to all trips, so sparse groups never decide on noise.
-    Rows that already have a count keep it; ``passenger_count_imputed`` marks filled rows. The
-    mode tables hold one row per group (vendors x 24 hours x bands), so their joins are small.
+    The filled value is the likeliest valid count among trips of the same vendor, pickup hour and
+    distance band, where sparse groups lean on vendor and hour, then vendor, then all trips (see
+    ``smoothed_mode``). Rows that already have a count keep it; ``passenger_count_imputed`` marks filled
+    rows. The trips are counted once; the table of guesses has one row per vendor, hour and band.
     """
+    keys = ["VendorID", "pickup_hour", "distance_band"]
     banded = silver.withColumn("distance_band", _distance_band())
-    valid = banded.where(F.col("has_valid_passenger_count"))
-    levels = [["VendorID", "pickup_hour", "distance_band"], ["VendorID", "pickup_hour"], ["VendorID"]]
-    filled = banded
-    guesses = []
-    for i, keys in enumerate(levels):
-        mode = mode_by_group(valid, keys, "passenger_count")
-        guess = F.when(F.col("group_rows") >= min_support, F.col("passenger_count")).alias(f"guess{i}")
-        filled = filled.join(mode.select(*keys, guess), keys, "left")
-        guesses.append(f"guess{i}")
-    overall = mode_by_group(valid.withColumn("__all", F.lit(1)), ["__all"], "passenger_count").select(
-        F.col("passenger_count").alias("overall")).scalar()
+    valid = F.when(F.col("has_valid_passenger_count"), F.col("passenger_count")).alias("guess")
+    counts = banded.groupBy(*keys, valid).agg(F.count(F.lit(1)).alias("support")).checkpoint(eager=True)
+    guesses = smoothed_mode(counts, keys, "guess").select(*[F.col(k).alias(f"guess_{k}") for k in keys], "guess")
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"guess_{k}")) for k in keys))
     missing = F.col("passenger_count").isNull()
-    filled = (filled.withColumn("passenger_count_imputed", missing)
-              .withColumn("passenger_count",
-                          F.when(missing, F.coalesce(*guesses, overall)).otherwise(F.col("passenger_count"))))
-    return filled.drop("distance_band", *guesses)
+    return (join_small(banded, guesses, same, "left").withColumn("passenger_count_imputed", missing)
+            .withColumn("passenger_count", F.coalesce("passenger_count", "guess"))
+            .drop("distance_band", "guess", *(f"guess_{k}" for k in keys)))
 
 
 def passenger_count_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:

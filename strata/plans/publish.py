@@ -143,6 +143,12 @@ def top_pickup_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_keys(run.kept, "PULocationID", 10, count_name="trips")
 
 
+def zone_hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned trips per pickup zone and hour of day, to see where and when demand arises."""
+    run = TripRun(spark, tables_dir)
+    return run.kept.groupBy("PULocationID", "pickup_hour").agg(F.count(F.lit(1)).alias("trips"))
+
+
 def approx_top_pickup_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pickup zones holding at least one percent of cleaned trips, with their counts."""
     run = TripRun(spark, tables_dir)
@@ -266,3 +272,8 @@ TOP_PICKUP_LOCATIONS_SQL = TRIP_LAYERS_SQL + f"""
 SELECT rank, PULocationID, trips, {_R.format(x="100.0 * trips / (SELECT count(*) FROM kept)", d=4)} AS share_pct
 FROM r WHERE rank <= 10
 """
+
+# Reference SQL (DuckDB): trips per pickup zone and hour.
+ZONE_HOURLY_DEMAND_SQL = TRIP_LAYERS_SQL + """
+SELECT PULocationID, pickup_hour, count(*) AS trips FROM kept GROUP BY ALL
+"""

@@ -37,8 +37,6 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
-        # tables this store created: a same-named table of another run is never appended to
-        self._owned: set[str] = set()
         self._scratch: set[str] = set()
 
     def location(self, name: str) -> str:
@@ -65,7 +63,6 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(name)
-        self._owned.add(name)
         return self.read(name, columns=df.columns)
 
     def append(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
@@ -90,8 +87,26 @@ class TableStore:
         self.spark.catalog.refreshTable(name)
 
     def exists(self, name: str) -> bool:
-        """Whether this store created ``name`` (and it is still in the catalog)."""
-        return name in self._owned and self.spark.catalog.tableExists(name)
+        """Whether ``name`` is stored under this root, by this process or an earlier one.
+
+        A table that the session's catalog does not know, or knows at another place, is registered
+        again from its files. So a new process goes on where the last one stopped, and a same-named
+        table of another root is never appended to.
+        """
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.location(name))
+        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not files.exists(path):
+            return False
+        if self.spark.catalog.tableExists(name):
+            held = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+            if held and self.spark._jvm.org.apache.hadoop.fs.Path(held["data_type"]).toUri().getPath() == path.toUri().getPath():
+                return True
+            self.spark.sql(f"DROP TABLE {name}")  # external: only the entry goes, the files stay
+        self._ensure_namespace(name)
+        self.spark.catalog.createTable(name, path=self.location(name), source=self.fmt)
+        if self.spark.catalog.listColumns(name) and any(c.isPartition for c in self.spark.catalog.listColumns(name)):
+            self.spark.catalog.recoverPartitions(name)
+        return True
 
     def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         """The stored table; ``columns`` restores the written column order (partition columns

@@ -150,18 +150,17 @@ def _wall_clock(instant: Column) -> Column:
 
 
 def hourly_window_stream(spark: SparkSession, store: TableStore, silver_path: str, silver_schema_: T.StructType,
-                         checkpoint: str, lateness: str = "6 hours", max_files: int | None = 1,
+                         checkpoint: str, lateness: str = "6 hours",
                          table: str = "ops.stream_hourly_trips") -> DataFrame:
     """Event-time hourly trip counts with a watermark: trips later than ``lateness`` are dropped.
 
     The aggregate runs in update mode; each batch appends its updated windows with the batch id
-    to a log table, and the result keeps each window's latest count. Columns: window_start,
-    window_end (pickup wall clock), trips.
+    to a log table, and the result keeps each window's latest count. All files that have arrived
+    form one batch: files are not in pickup order, so with smaller batches a late day in one would
+    turn on-time trips of the next into late ones. Columns: window_start, window_end (pickup wall
+    clock), trips.
     """
-    reader = spark.readStream.schema(silver_schema_)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    silver = reader.parquet(silver_path)
+    silver = spark.readStream.schema(silver_schema_).parquet(silver_path)
     agg = (silver.withColumn("event_time", _event_time(F.col("tpep_pickup_datetime")))
            .withWatermark("event_time", lateness)
            .groupBy(F.window("event_time", "1 hour")).agg(F.count(F.lit(1)).alias("trips")))

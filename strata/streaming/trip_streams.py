@@ -53,4 +53,4 @@ def streaming_hourly_window_counts(spark: SparkSession, tables_dir: str) -> Data
     run = TripRun(spark, tables_dir)
     silver = run.stored_silver
     return jobs.hourly_window_stream(spark, run.store, run.store.location(trips.SILVER_TABLE), silver.schema,
-                                     f"{run.root}/stream/hourly_checkpoint", max_files=40)
+                                     f"{run.root}/stream/hourly_checkpoint")
