@@ -21,6 +21,8 @@ from strata.llm.textbytes import LOWER, slices
 
 N_GRAMS = 1 << 12
 CENTROIDS = 4
+# Texts counted at once: each takes a dense row of ``N_GRAMS`` counts.
+MATRIX_ROWS = 512
 # Labelled texts per language that centroids are clustered from, at most: those with the smallest hashes.
 MAX_PER_LANGUAGE = 400
 # Texts less like their centroid than all but this share of the labelled texts are rejected.
@@ -88,7 +90,7 @@ def cluster(vectors: np.ndarray, k: int = CENTROIDS, passes: int = 12) -> np.nda
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many texts of this task hold each n-gram, and how many texts there are (slot -1)."""
     held, n = np.zeros(N_GRAMS, np.int64), 0
-    for _, data, offsets in slices(batches):
+    for _, data, offsets in slices(batches, rows=MATRIX_ROWS):
         held += (count_ngrams(data, offsets) > 0).sum(axis=0)
         n += len(offsets) - 1
     yield pa.RecordBatch.from_pydict({"slot": np.arange(-1, N_GRAMS, dtype=np.int32), "n": np.r_[n, held]})
@@ -116,7 +118,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel | None:
         chosen |= (F.col("lang") == lang) & (order <= F.lit(h))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets in slices(batches):
+        for batch, data, offsets in slices(batches, rows=MATRIX_ROWS):
             counts = np.minimum(count_ngrams(data, offsets), 65535).astype(np.uint16)
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array([c.tobytes() for c in counts], pa.binary())], ["lang", "counts"])
 
@@ -144,7 +146,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     names = np.array([*model.names, UNKNOWN], object)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, offsets in slices(batches):
+        for batch, data, offsets in slices(batches, rows=MATRIX_ROWS):
             best, score, far = model.predict(count_ngrams(data, offsets))
             letters = batch.column("has_letter").to_numpy(zero_copy_only=False)
             yield pa.RecordBatch.from_arrays(

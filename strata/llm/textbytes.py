@@ -25,8 +25,8 @@ _powers: list[np.ndarray] = [np.ones(1, np.uint64) for _ in range(4)]
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-           limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut record batches into runs of rows with about ``limit`` bytes of text each.
+           limit: int = SLICE_BYTES, rows: int = 1 << 30) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Cut record batches into runs of at most ``rows`` rows, with about ``limit`` bytes of text each.
 
     Yields the rows, their texts as one byte array, and the offset of each text in it (one more
     than rows). A null text counts as empty. A single longer text forms a run of its own.
@@ -40,7 +40,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
         first = 0
         while first < len(text):
             last = int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1
-            last = min(max(last, first + 1), len(text))
+            last = min(max(last, first + 1), first + rows, len(text))
             ends = offsets[first:last + 1]
             yield batch.slice(first, last - first), data[ends[0]:ends[-1]], ends - ends[0]
             first = last
