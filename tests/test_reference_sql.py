@@ -8,7 +8,7 @@ import math
 import duckdb
 import pytest
 
-from strata.plans import cleaning, files, publish, quality
+from strata.plans import billing, cleaning, files, publish, quality
 from tests.conftest import data_dir
 
 CASES = {
@@ -37,6 +37,8 @@ CASES = {
     "passenger_count_distribution": (publish.passenger_count_distribution, publish.PASSENGER_COUNT_DISTRIBUTION_SQL),
     "duration_histogram": (publish.duration_histogram, publish.DURATION_HISTOGRAM_SQL),
     "top_pickup_locations": (publish.top_pickup_locations, publish.TOP_PICKUP_LOCATIONS_SQL),
+    "zone_hourly_demand": (publish.zone_hourly_demand, publish.ZONE_HOURLY_DEMAND_SQL),
+    "cancelled_charge_matching": (billing.cancelled_charge_matching, billing.CANCELLED_CHARGE_MATCHING_SQL),
     "amount_threshold_exact": (cleaning.amount_threshold_exact, cleaning.AMOUNT_THRESHOLD_EXACT_SQL),
     "threshold_sensitivity": (cleaning.threshold_sensitivity, cleaning.THRESHOLD_SENSITIVITY_SQL),
     "duplicate_trip_report": (cleaning.duplicate_trip_report, cleaning.DUPLICATE_TRIP_REPORT_SQL),
