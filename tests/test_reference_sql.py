@@ -50,7 +50,7 @@ CASES = {
     "landing_reconciliation": (files.landing_reconciliation, files.LANDING_RECONCILIATION_SQL),
 }
 
-TABLES = ["trip_records", "raw_files", "file_columns", "load_log"]
+TABLES = ["trip_records", "raw_files", "file_columns", "load_log", "billed_trips"]
 
 
 def _norm(v):
