@@ -5,9 +5,9 @@ Two fixed permutations make a whole signature. The first scatters a text's shing
 shifts of one shingle lie side by side in memory, a signature is the minimum over a few slices.
 
 Texts with equal shingle sets are one node from the start, so copies cost one signature. Nodes that
-agree on a whole band meet in a bucket. Small buckets compare all their nodes; in large ones every node
-is compared with a leader, and those not linked to it are compared among themselves. Leaders follow a
-few fixed orders of all nodes, so the buckets of one large group mostly share theirs. Links are confirmed on the full shingle sets.
+agree on a whole band meet in a bucket. Small buckets compare all their nodes. In large ones the nodes
+are compared with a leader; those that no chain of links ties to the rest of their bucket then meet every
+other node of it, in blocks, by longer signatures. Links are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -36,8 +36,11 @@ LEAST_AGREEING = 72
 UNIVERSE = 1 << 20
 # Buckets up to this size compare all their nodes with each other at once.
 SMALL_BUCKET = 12
-# Orders that leaders of large buckets are chosen by.
-LEADERS = 4
+# Places of the longer signatures that tell near misses in large buckets apart, and how many agree at
+# least where texts are linked: fewer has a chance of one in a million.
+LONG, LEAST_LONG = 512, 336
+# Nodes of a large bucket that are compared with as many others at a time.
+BLOCK = 1024
 
 
 @lru_cache(1)
@@ -45,13 +48,14 @@ def permutations() -> tuple[np.ndarray, np.ndarray]:
     """The scattering permutation, and all shifts of the second: row ``i`` holds its values from place ``i`` on."""
     rng = np.random.Generator(np.random.PCG64(20_11))
     scatter, second = (rng.permutation(UNIVERSE).astype(np.uint32) for _ in range(2))
-    ring = np.concatenate([second, second[:BANDS * BAND_ROWS]])
-    return scatter, np.lib.stride_tricks.sliding_window_view(ring, BANDS * BAND_ROWS)
+    ring = np.concatenate([second, second[:LONG]])
+    return scatter, np.lib.stride_tricks.sliding_window_view(ring, LONG)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """All coordinates of a non-empty set of hashed shingles."""
+def signature(shingles: np.ndarray, length: int = BANDS * BAND_ROWS) -> np.ndarray:
+    """The first ``length`` coordinates of a non-empty set of hashed shingles."""
     scatter, shifts = permutations()
+    shifts = shifts[:, :length]
     places = scatter[shingles % np.uint64(UNIVERSE)]
     out = shifts[places[:1024]].min(axis=0)
     for at in range(1024, len(places), 1024):
@@ -133,12 +137,81 @@ def _links(pairs: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
     sketch = nodes.select("node", "sketch")
     likely = stored(pairs.join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b")
                     .mapInArrow(_agreeing, "a binary, b binary"), "pairs")
-    wanted = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct().join(nodes.select("node", "best.at"), "node")
-    texts = stored(rows.select("at", "text").join(wanted, "at").select("node", "text"), "texts")
+    return _confirmed_links(likely, nodes, rows)
+
+
+def _confirmed_links(likely: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    texts = stored(_texts(likely.select(F.col("a").alias("node")).union(likely.select("b")), nodes, rows), "texts")
     return stored(likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
                   .mapInArrow(_confirmed, "a binary, b binary"), "confirmed")
 
 
+def _texts(wanted: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    """``node, text`` of the nodes in ``wanted``."""
+    places = wanted.distinct().join(nodes.select("node", "best.at"), "node")
+    return rows.select("at", "text").join(places, "at").select("node", "text")
+
+
+def _long_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch, data, offsets in slices(batches):
+        sketches = [signature(s, LONG).astype(np.uint8).tobytes() for s in shingle_sets(data, offsets)]
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sketches, pa.binary())], ["node", "sketch"])
+
+
+def _close(block: pa.Table) -> pa.Table:
+    """Pairs of a block, from different components, whose longer signatures agree in enough places."""
+    sketches = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint8).reshape(len(block), LONG)
+    nodes, parts = (np.array(block[c].to_pylist(), object) for c in ("node", "component"))
+    outside = np.array(block["outside"].to_pylist(), bool)
+    others, pairs = np.flatnonzero(~outside), []
+    for i in np.flatnonzero(outside):
+        alike = others[(sketches[others] == sketches[i]).sum(axis=1) >= LEAST_LONG]
+        pairs += [sorted((nodes[i], nodes[j])) for j in alike if parts[i] != parts[j]]
+    return pa.table({"a": pa.array([a for a, _ in pairs], pa.binary()), "b": pa.array([b for _, b in pairs], pa.binary())})
+
+
+def _close_pairs(apart: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    """Likely links between the nodes outside their bucket's largest component and all nodes of the bucket.
+
+    Both sides are dealt into blocks, and every block of one side meets every block of the other.
+    """
+    sketches = stored(_texts(apart.select("node"), nodes, rows).mapInArrow(_long_signatures, "node binary, sketch binary"), "sketches")
+    blocks = {"asking": F.ceil(F.col("n_outside") / BLOCK), "asked": F.ceil(F.col("n") / BLOCK)}
+
+    def dealt(side: str, other: str) -> list:
+        return [F.pmod(F.xxhash64("node"), blocks[side]).alias(side), F.sequence(F.lit(0).cast("long"), blocks[other] - 1).alias(other)]
+
+    asking = apart.where("outside").select("bucket", "node", "component", F.lit(True).alias("outside"), *dealt("asking", "asked"))
+    asked = apart.select("bucket", "node", "component", F.lit(False).alias("outside"), *dealt("asked", "asking"))
+    met = asking.withColumn("asked", F.explode("asked")).unionByName(asked.withColumn("asking", F.explode("asking")))
+    return stored(met.join(sketches, "node").groupBy("bucket", "asking", "asked").applyInArrow(_close, "a binary, b binary").distinct(), "close")
+
+
+def _ordered(pairs: DataFrame, other: str) -> DataFrame:
+    return pairs.select(F.least("node", other).alias("a"), F.greatest("node", other).alias("b"))
+
+
+def _led(large: DataFrame) -> DataFrame:
+    """Large buckets with the ``leader`` of each: of its nodes, the one that meets most others in all buckets.
+
+    Copies that were edited apart from each other are often close to their original alone, and it
+    shares more buckets with them than they do among themselves.
+    """
+    met = large.groupBy("node").agg(F.sum("n").alias("met"))
+    leader = large.join(met, "node").groupBy("bucket").agg(F.max_by("node", F.struct("met", "node")).alias("leader"))
+    return stored(large.join(leader, "bucket"), "large")
+
+
+def _apart(large: DataFrame, joined: DataFrame) -> DataFrame:
+    """The buckets whose nodes are not all in one component, with those ``outside`` their largest one."""
+    named = large.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    parts = named.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+    largest = parts.groupBy("bucket").agg(F.max_by("component", F.struct("size", "component")).alias("largest"),
+                                          (F.sum("size") - F.max("size")).alias("n_outside"))
+    return named.join(largest.where("n_outside > 0"), "bucket").select(
+        "bucket", "node", "component", "n", "n_outside", (F.col("component") != F.col("largest")).alias("outside"))
+
+
 def near_groups(docs: DataFrame, address: str | None = None) -> DataFrame:
     """Groups of documents that share ``SIMILARITY`` percent of their shingles, directly or by way of others.
 
@@ -158,30 +231,17 @@ def near_groups(docs: DataFrame, address: str | None = None) -> DataFrame:
         F.min(own).alias("best"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "nodes")
 
     buckets = nodes.select("node", F.explode("bands").alias("bucket"))
-    leaders, found = 1, None
-    while True:
-        heads = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min_by("node", F.xxhash64(F.pmod("bucket", F.lit(LEADERS)), "node")).alias("leader")).where("n > 1")
-        shared = stored(buckets.join(heads, "bucket"), "buckets")
-        small = shared.where(F.col("n") <= SMALL_BUCKET).groupBy("bucket").agg(F.array_sort(F.collect_list("node")).alias("nodes")).select(
-            F.explode("nodes").alias("a"), "nodes").select("a", F.explode("nodes").alias("b")).where("a < b")
-        large = shared.where(F.col("n") > SMALL_BUCKET)
-        if leaders == 1:
-            chosen = large.select("bucket", "node", "leader")
-        else:
-            ranked = large.selectExpr("bucket", "node leader", "row_number() over (partition by bucket order by xxhash64(bucket, node), node) place")
-            chosen = large.drop("leader").join(ranked.where(F.col("place") <= leaders), "bucket").select("bucket", "node", "leader")
-        star = chosen.where("node != leader").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-        links = _links(small.union(star).distinct(), nodes, rows)
-        found = links if found is None else found.union(links)
-        # nodes of large buckets that no leader of theirs took in go on among themselves, with more leaders
-        ends = links.union(links.select("b", "a")).toDF("node", "leader")
-        taken = chosen.join(ends, ["node", "leader"], "left_semi").select("bucket", "node").union(chosen.select("bucket", "leader")).distinct()
-        buckets = stored(large.select("bucket", "node").join(taken, ["bucket", "node"], "left_anti"), "rest")
-        if buckets.isEmpty():
-            break
-        leaders *= SMALL_BUCKET
-
-    joined = stored(components(found.distinct()), "components")
+    heads = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(buckets.join(heads, "bucket"), "buckets")
+    small = shared.where(F.col("n") <= SMALL_BUCKET).groupBy("bucket").agg(F.array_sort(F.collect_list("node")).alias("nodes")).select(
+        F.explode("nodes").alias("a"), "nodes").select("a", F.explode("nodes").alias("b")).where("a < b")
+    large = _led(shared.where(F.col("n") > SMALL_BUCKET))
+    star = _ordered(large.where("node != leader"), "leader")
+    joined = components(_links(small.union(star).distinct(), nodes, rows))
+
+    close = _close_pairs(stored(_apart(large, joined), "apart"), nodes, rows)
+    joined = components(_confirmed_links(close, nodes, rows).union(joined.toDF("a", "b")))
+
     grouped = joined.join(nodes.select("node", "best"), "node")
     best = grouped.groupBy("component").agg(F.min("best").alias("first"))
     by_node = stored(joined.join(best, "component").select("node", "first").union(

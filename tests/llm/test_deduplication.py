@@ -64,6 +64,27 @@ def test_large_groups_of_near_copies_are_one(spark):
     assert {r.component_id for r in got} == {0} and sum(r.kept for r in got) == 1
 
 
+def test_copies_tied_by_their_original_alone_and_near_misses(spark):
+    # made up: 80 edits of one text, each close to it but not to each other, and 40 texts that just miss it
+    base = corpus.prose(400, 2).split()
+
+    def edited(i, changes):
+        words, rng = list(base), np.random.default_rng(i)
+        for at in rng.choice(80, changes, replace=False) * 5:
+            words[at] = f"edit{i}x{at}"
+        return " ".join(words)
+
+    texts = [(i, edited(i, 11)) for i in range(1, 81)] + [(i, edited(i, 14)) for i in range(81, 121)] + [(0, " ".join(base))]
+    sets = {i: _shingles(t) for i, t in texts}
+    group = {i: i for i in sets}
+    for a, x in sets.items():
+        for b, y in sets.items():
+            if a < b and 100 * len(x & y) >= 75 * len(x | y):
+                group = {k: min(group[a], group[b]) if g in (group[a], group[b]) else g for k, g in group.items()}
+    got = near_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == group and 1 < len(set(group.values())) < 60
+
+
 def test_signatures_estimate_the_similarity_of_sets():
     rng = np.random.default_rng(5)
     shared = rng.integers(0, 1 << 63, 3000, np.uint64)
