@@ -158,15 +158,23 @@ def _long_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sketches, pa.binary())], ["node", "sketch"])
 
 
-def _close(block: pa.Table) -> pa.Table:
-    """Pairs of a block, from different components, whose longer signatures agree in enough places."""
+def _close(bucket: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+    """Pairs of a block, from different components, whose longer signatures agree in enough places.
+
+    Nodes often meet in many buckets: the first bucket that compares a pair reports it, and from one side.
+    """
+    here = bucket[0].as_py()
     sketches = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint8).reshape(len(block), LONG)
     nodes, parts = (np.array(block[c].to_pylist(), object) for c in ("node", "component"))
-    outside = np.array(block["outside"].to_pylist(), bool)
-    others, pairs = np.flatnonzero(~outside), []
-    for i in np.flatnonzero(outside):
-        alike = others[(sketches[others] == sketches[i]).sum(axis=1) >= LEAST_LONG]
-        pairs += [sorted((nodes[i], nodes[j])) for j in alike if parts[i] != parts[j]]
+    all_of, outside_of = ([frozenset(b) for b in block[c].to_pylist()] for c in ("buckets", "outside_in"))
+    asking = np.array(block["outside"].to_pylist(), bool)
+    others, pairs = np.flatnonzero(~asking), []
+    for i in np.flatnonzero(asking):
+        for j in others[(sketches[others] == sketches[i]).sum(axis=1) >= LEAST_LONG]:
+            both_ask = here in outside_of[j]
+            if parts[i] != parts[j] and (nodes[i] < nodes[j] or not both_ask) and here == min(
+                    outside_of[i] & all_of[j] | all_of[i] & outside_of[j]):
+                pairs.append(sorted((nodes[i], nodes[j])))
     return pa.table({"a": pa.array([a for a, _ in pairs], pa.binary()), "b": pa.array([b for _, b in pairs], pa.binary())})
 
 
@@ -175,7 +183,10 @@ def _close_pairs(apart: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFra
 
     Both sides are dealt into blocks, and every block of one side meets every block of the other.
     """
-    sketches = stored(_texts(apart.select("node"), nodes, rows).mapInArrow(_long_signatures, "node binary, sketch binary"), "sketches")
+    met_in = apart.groupBy("node").agg(F.collect_list("bucket").alias("buckets"),
+                                       F.collect_list(F.when(F.col("outside"), F.col("bucket"))).alias("outside_in"))
+    sketches = _texts(apart.select("node"), nodes, rows).mapInArrow(_long_signatures, "node binary, sketch binary")
+    sketches = stored(sketches.join(met_in, "node"), "sketches")
     blocks = {"asking": F.ceil(F.col("n_outside") / BLOCK), "asked": F.ceil(F.col("n") / BLOCK)}
 
     def dealt(side: str, other: str) -> list:
@@ -184,7 +195,7 @@ def _close_pairs(apart: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFra
     asking = apart.where("outside").select("bucket", "node", "component", F.lit(True).alias("outside"), *dealt("asking", "asked"))
     asked = apart.select("bucket", "node", "component", F.lit(False).alias("outside"), *dealt("asked", "asking"))
     met = asking.withColumn("asked", F.explode("asked")).unionByName(asked.withColumn("asking", F.explode("asking")))
-    return stored(met.join(sketches, "node").groupBy("bucket", "asking", "asked").applyInArrow(_close, "a binary, b binary").distinct(), "close")
+    return stored(met.join(sketches, "node").groupBy("bucket", "asking", "asked").applyInArrow(_close, "a binary, b binary"), "close")
 
 
 def _ordered(pairs: DataFrame, other: str) -> DataFrame:
