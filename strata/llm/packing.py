@@ -55,7 +55,7 @@ class WordIds:
     _PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
     _ALPHABET = {b: 256 + k for k, b in enumerate(sorted(set(range(256)).difference(_PRINTED)))}
 
-    def __init__(self, path: str, limit: int = 400_000):
+    def __init__(self, path: str, limit: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.limit = limit
         self.known: dict[bytes, bytes] = {}
@@ -63,7 +63,7 @@ class WordIds:
     def _plain(self, part: bytes) -> bytes:
         """Ids of a part that is all lower-case letters or all ASCII marks: one word of the model."""
         if (ids := self.known.get(part)) is None:
-            found = [t.id for t in self.tokenizer.model.tokenize(part.decode("latin-1").translate(self._ALPHABET))] if part else []
+            found = [t.id for t in self.tokenizer.model.tokenize(part.decode("latin-1").translate(self._ALPHABET))]
             ids = self.known[part] = struct.pack(f"<{len(found)}I", *found)
         return ids
 
@@ -73,7 +73,7 @@ class WordIds:
             m = self._PARTS.fullmatch(word)
             if m and (word.isascii() or ((letters := m[1].decode()).isalpha() and letters.lower() == letters
                                          and unicodedata.is_normalized("NFC", letters))):
-                self.known[word] = self._plain(m[1]) + self._plain(m[2])
+                self.known[word] = self._plain(m[1]) + self._plain(m[2]) if m[2] else self._plain(m[1])
             else:
                 other.append(word)
         for word, found in zip(other, self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False), strict=True):
