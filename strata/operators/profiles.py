@@ -35,18 +35,13 @@ def predicate_counts(df: DataFrame, predicates: Mapping[str, Column]) -> DataFra
     return df.agg(*[count_true(pred).alias(name) for name, pred in predicates.items()])
 
 
-def retention(before: DataFrame, after: DataFrame, before_name: str = "bronze_records",
+def retention(df: DataFrame, kept: Column, before_name: str = "bronze_records",
               after_name: str = "silver_records") -> DataFrame:
-    """Rows kept and removed between two stages, in counts and percent of the first.
+    """All rows, those where ``kept`` is TRUE and those removed, in counts and percent of all.
 
-    Two global counts joined as scalar subqueries (no cross join); percentages are NULL when the
-    first stage is empty.
+    One aggregate over one scan; percentages are NULL when there are no rows.
     """
-    b = before.agg(F.count(F.lit(1)).alias("n")).scalar()
-    a = after.agg(F.count(F.lit(1)).alias("n")).scalar()
-    spark = before.sparkSession
-    return (spark.range(1)
-            .select(b.alias(before_name), a.alias(after_name))
+    return (df.agg(F.count(F.lit(1)).alias(before_name), count_true(kept).alias(after_name))
             .withColumn("removed_records", F.col(before_name) - F.col(after_name))
             .withColumn("removed_pct", percent("removed_records", before_name))
             .withColumn("retained_pct", percent(after_name, before_name)))

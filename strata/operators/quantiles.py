@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 1000
-_KEY = "__group"
 
 
 def clean_double(c: Column | str) -> Column:
@@ -51,12 +50,6 @@ def approx_threshold(df: DataFrame, value: str, p: float,
     return df.agg(F.count(v).alias("values"), approx_quantile(value, p, accuracy).alias("threshold"))
 
 
-def _with_key(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    if keys:
-        return df, list(keys)
-    return df.withColumn(_KEY, F.lit(0)), [_KEY]
-
-
 def value_counts(df: DataFrame, value: str, keys: Sequence[str] = (), checkpoint: bool = True) -> DataFrame:
     """Rows per distinct (group, value), NULL and NaN dropped: columns keys..., v, cnt.
 
@@ -78,15 +71,11 @@ def value_at_ranks(counts: DataFrame, ranks: DataFrame, keys: Sequence[str] = ()
     column and any other tag columns, which are carried through. Output adds ``v`` (the value)
     and ``at_most`` (values at most it). Ranks outside 1..n find no value and are dropped.
     """
-    drop_key = not keys
-    counts, keys = _with_key(counts, keys)
-    if drop_key:
-        ranks = ranks.withColumn(_KEY, F.lit(0))
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*keys).agg(
-        F.percentile_approx("v", F.array(*[F.lit(p) for p in probs]), F.lit(buckets * 20)).alias("bounds"))
-    bucketed = (counts.join(bounds, on=keys)
-                .withColumn("bucket", F.size(F.filter("bounds", lambda b: b < F.col("v"))))
+    spread = F.percentile_approx("v", F.array(*[F.lit(p) for p in probs]), F.lit(buckets * 20)).alias("bounds")
+    bounded = (counts.join(counts.groupBy(*keys).agg(spread), on=keys) if keys
+               else counts.withColumn("bounds", counts.agg(spread).scalar()))
+    bucketed = (bounded.withColumn("bucket", F.size(F.filter("bounds", lambda b: b < F.col("v"))))
                 .drop("bounds"))
     totals = bucketed.groupBy(*keys, "bucket").agg(F.sum("cnt").alias("bucket_rows"))
     offsets = totals.withColumn(
@@ -94,8 +83,12 @@ def value_at_ranks(counts: DataFrame, ranks: DataFrame, keys: Sequence[str] = ()
             Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0)))
     # each wanted rank finds its range among the small table of range totals
-    wanted = (ranks.join(offsets, on=keys)
-              .where((F.col("rank") > F.col("before")) & (F.col("rank") <= F.col("before") + F.col("bucket_rows")))
+    if keys:
+        placed = ranks.join(offsets, on=keys)
+    else:
+        ranges = offsets.agg(F.collect_list(F.struct("bucket", "bucket_rows", "before"))).scalar()
+        placed = ranks.withColumn("ranges", ranges).select("*", F.inline("ranges")).drop("ranges")
+    wanted = (placed.where((F.col("rank") > F.col("before")) & (F.col("rank") <= F.col("before") + F.col("bucket_rows")))
               .drop("bucket_rows"))
     running = bucketed.withColumn(
         "upto", F.sum("cnt").over(Window.partitionBy(*keys, "bucket").orderBy("v")
@@ -105,7 +98,7 @@ def value_at_ranks(counts: DataFrame, ranks: DataFrame, keys: Sequence[str] = ()
                     & (F.col("before") + F.col("upto") - F.col("cnt") < F.col("rank")))
              .withColumn("at_most", F.col("before") + F.col("upto"))
              .drop("bucket", "before", "upto", "cnt"))
-    return found.drop(_KEY) if drop_key else found
+    return found
 
 
 def _sizes_from_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

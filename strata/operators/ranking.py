@@ -14,15 +14,20 @@ from pyspark.sql import functions as F
 from strata.functions.columns import round_half_away
 
 
+def _key_counts(df: DataFrame, key: str, count_name: str) -> DataFrame:
+    """Rows per key, NULL included: stored once, so that their total needs no second scan of ``df``."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias(count_name)).checkpoint()
+
+
 def top_keys(df: DataFrame, key: str, k: int, count_name: str = "trips", share_digits: int = 4) -> DataFrame:
     """The ``k`` keys with most rows (NULL keys excluded), ties by key ascending.
 
     Columns: rank, key, count, share_pct (of all rows of ``df``, NULL keys included).
     ``orderBy().limit()`` becomes a per-partition top-k followed by one small merge.
     """
-    total = df.agg(F.count(F.lit(1)).alias("n")).scalar()
-    counted = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
-    top = counted.orderBy(F.col(count_name).desc(), F.col(key).asc()).limit(k)
+    counted = _key_counts(df, key, count_name)
+    total = counted.agg(F.sum(count_name)).scalar()
+    top = counted.where(F.col(key).isNotNull()).orderBy(F.col(count_name).desc(), F.col(key).asc()).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col(count_name).desc(), F.col(key).asc())).cast("int"))
     share = round_half_away(F.try_divide(F.col(count_name) * F.lit(100.0), total.cast("double")), share_digits)
@@ -36,45 +41,19 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float, count_name: str = "
     The per-key counts are exact partial aggregates, which is as cheap as a frequency sketch for
     keys of modest cardinality and never misses or invents a heavy key.
     """
-    total = df.agg(F.count(F.lit(1)).alias("n")).scalar()
-    counted = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
-    return (counted.where(F.col(count_name) >= F.lit(min_share) * total)
+    counted = _key_counts(df, key, count_name)
+    total = counted.agg(F.sum(count_name)).scalar()
+    return (counted.where(F.col(key).isNotNull() & (F.col(count_name) >= F.lit(min_share) * total))
             .select(key, count_name, total.alias(total_name)))
 
 
-def _local_top_k(group: list[str], order: list[tuple[str, bool]], k: int, schema):
-    """Per task: keep the first ``k`` rows of each group seen so far (memory k x groups)."""
-    def run(batches):
-        import pandas as pd
-        import pyarrow as pa
-
-        names = [c for c, _ in order]
-        ascending = [a for _, a in order]
-        kept = None
-        for batch in batches:
-            frame = pa.Table.from_batches([batch]).to_pandas(types_mapper=pd.ArrowDtype)
-            frame = frame if kept is None else pd.concat([kept, frame], ignore_index=True)
-            frame = frame.sort_values(names, ascending=ascending, na_position="first", kind="stable")
-            kept = frame.groupby(group, dropna=False, sort=False).head(k)
-        if kept is not None and len(kept):
-            table = pa.Table.from_pandas(kept, preserve_index=False).select(schema.names)
-            yield from table.cast(schema).to_batches()
-    return run
-
-
 def top_rows_per_group(df: DataFrame, group: Sequence[str], order: Sequence[tuple[str, bool]], k: int,
                        rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group by ``order`` ((column, ascending) pairs), numbered 1..k.
 
-    Each task first keeps only its own top ``k`` per group in a ``mapInArrow`` pass (no shuffle),
-    so the exchange before the final ranking window carries at most k rows per group and task,
-    even for a group holding most of the data.
+    Spark limits each group to ``k`` rows per task before the shuffle (``WindowGroupLimit``), so even a
+    group holding most of the data sends few rows to the final ranking.
     """
-    import pyarrow as pa
-    from pyspark.sql.pandas.types import to_arrow_schema
-
-    schema = to_arrow_schema(df.schema)
-    local = df.mapInArrow(_local_top_k(list(group), list(order), k, pa.schema(schema)), df.schema)
     cols = [F.col(c).asc_nulls_first() if a else F.col(c).desc_nulls_last() for c, a in order]
     w = Window.partitionBy(*group).orderBy(*cols)
-    return local.withColumn(rank_name, F.row_number().over(w).cast("int")).where(F.col(rank_name) <= k)
+    return df.withColumn(rank_name, F.row_number().over(w)).where(F.col(rank_name) <= k)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from strata.operators.ledger import ledger_status
 from strata.plans import trips
 from strata.plans.layers import TRIP_LAYERS_SQL
+from strata.plans.loads import REJECTED_TABLE
 from strata.plans.run import TripRun
 from strata.sources.footers import drift_report, validate_footers
 from strata.sources.listing import landing_routes as route_objects
@@ -31,9 +32,14 @@ def landing_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_schema_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw footer checked against the standard columns; invalid files are quarantined."""
+    """Every raw footer checked against the standard columns.
+
+    Files that lack one are listed in the run's rejected-files table, as a Bronze load does.
+    """
     run = TripRun(spark, tables_dir)
-    return validate_footers(run.input("file_columns"), trips.standard_physical_types())
+    checks = validate_footers(run.input("file_columns"), trips.standard_physical_types())
+    run.store.write(checks.where(~F.col("valid")).select("source_file", "missing_columns"), REJECTED_TABLE)
+    return checks
 
 
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.columns import count_true, minutes_between, month_start, percent
 from strata.operators import profiles, rules
-from strata.operators.quantiles import approx_quantiles, exact_quantiles_linear
+from strata.operators.quantiles import approx_quantiles, clean_double, exact_quantiles_linear
 from strata.operators.ranking import top_rows_per_group
 from strata.plans import trips
 from strata.plans.layers import TRIP_LAYERS_SQL
@@ -58,7 +58,7 @@ def flag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retention_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze and Silver counts, rows removed, and removed/retained percent."""
     run = TripRun(spark, tables_dir)
-    return profiles.retention(run.bronze, run.kept)
+    return profiles.retention(run.bronze.withColumns(trips.derived_fields()), rules.all_rules_pass(trips.keep_rules()))
 
 
 def quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,31 +143,29 @@ def _cohort_long(run: TripRun) -> DataFrame:
     return cohort.select(F.inline(pairs))
 
 
-def _cohort_sizes(run: TripRun) -> DataFrame:
-    """Non-NULL value count of every measure (one row per measure even on an empty cohort)."""
-    long = _cohort_long(run)
-    counts = long.groupBy("measure").agg(F.count(F.nanvl("value", F.lit(None).cast("double"))).alias("values"))
-    names = run.spark.range(1).select(F.explode(F.array(*[F.lit(m) for m in COHORT_MEASURES])).alias("measure"))
-    return names.join(counts, "measure", "left").select("measure", F.coalesce("values", F.lit(0)).alias("values"))
+def _for_every_measure(spark: SparkSession, found: DataFrame) -> DataFrame:
+    """One row per measure, also for those without a value: none counted, no quantiles."""
+    names = spark.range(1).select(F.explode(F.array(*[F.lit(m) for m in COHORT_MEASURES])).alias("measure"))
+    return names.join(found, "measure", "left").select(
+        "measure", F.coalesce("values", F.lit(0)).alias("values"), "p50", "p75")
 
 
 def cohort_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact median and 75th percentile (linear interpolation) of amount, distance and duration
     for trips missing a passenger count."""
     run = TripRun(spark, tables_dir)
-    q = exact_quantiles_linear(_cohort_long(run), "value", [0.5, 0.75], keys=["measure"], sizes=_cohort_sizes(run))
-    return (q.groupBy("measure", "values")
-            .agg(F.max(F.when(F.col("p") == 0.5, F.col("value"))).alias("p50"),
-                 F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias("p75")))
+    q = exact_quantiles_linear(_cohort_long(run), "value", [0.5, 0.75], keys=["measure"])
+    return _for_every_measure(spark, q.groupBy("measure", "values").agg(
+        F.max(F.when(F.col("p") == 0.5, F.col("value"))).alias("p50"),
+        F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias("p75")))
 
 
 def approx_cohort_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch median and 75th percentile for trips missing a passenger count."""
     run = TripRun(spark, tables_dir)
-    long = _cohort_long(run)
-    sketch = long.groupBy("measure").agg(approx_quantiles("value", [0.5, 0.75]).alias("q"))
-    return (_cohort_sizes(run).join(sketch, "measure", "left")
-            .select("measure", "values", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p75")))
+    found = _cohort_long(run).groupBy("measure").agg(
+        F.count(clean_double("value")).alias("values"), approx_quantiles("value", [0.5, 0.75]).alias("q"))
+    return _for_every_measure(spark, found.select("measure", "values", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p75")))
 
 
 def negative_amount_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:

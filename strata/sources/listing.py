@@ -110,9 +110,14 @@ def _copy_batches(landing_root: str, chunk: int) -> callable:
 
 
 def _as_uri(path: str) -> str:
-    """A location pyarrow's file systems accept: local ``file:`` URIs become absolute paths."""
+    """A location pyarrow's file systems accept.
+
+    Local ``file:`` URIs become absolute paths, and Spark's ``s3a:`` is what pyarrow calls ``s3:``.
+    """
     if path.startswith("file:"):
         return "/" + path[len("file:"):].lstrip("/")
+    if path.startswith("s3a:"):
+        return "s3:" + path[len("s3a:"):]
     return path
 
 

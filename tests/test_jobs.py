@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans import cleaning, layers, publish, quality, trips
+from strata.plans import cleaning, files, layers, publish, quality, trips
 from strata.plans.layers import TRIP_LAYERS_SQL
 from strata.plans.run import TripRun
 from tests.conftest import data_dir
@@ -167,3 +167,9 @@ def test_imputation_beats_global_mode_on_held_out_counts(spark):
     base = held.agg(F.avg((F.col("passenger_count") == mode).cast("double"))).first()[0]
     assert filled.count() == held.count()
     assert acc >= base
+
+
+def test_schema_validation_lists_the_files_to_reject(spark, small_dir):
+    checks = files.raw_schema_validation(spark, small_dir).collect()
+    listed = {r.source_file for r in spark.table("ops.rejected_files").collect()}
+    assert listed == {r.source_file for r in checks if not r.valid}

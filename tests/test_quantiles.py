@@ -53,3 +53,11 @@ def test_sketch_threshold_rank_bound(spark):
     rank = sum(1 for v in values if v <= r.threshold)
     assert math.floor(0.994 * n) <= rank <= math.ceil(0.996 * n)
     assert r["values"] == n
+
+
+def test_exact_quantiles_without_groups_plan_no_cross_join(spark):
+    df = spark.range(1000).selectExpr("cast(id as double) as x")
+    found = exact_quantiles_disc(df, "x", [0.25, 0.995])
+    plan = found._jdf.queryExecution().toString()
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert {r.p: r.value for r in found.collect()} == {0.25: 249.0, 0.995: 994.0}

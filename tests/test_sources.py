@@ -135,3 +135,8 @@ def test_landing_copy_is_byte_identical(spark, drifted):
     src = f"{drifted}/year=2023/month=01/yellow_tripdata_2023-01.parquet"
     with open(src, "rb") as a, open(f"{target}/{ledger[0].destination}", "rb") as b:
         assert a.read() == b.read()
+
+
+def test_object_store_paths_use_the_scheme_of_the_file_reader():
+    assert listing._as_uri("s3a://bucket/2023/a.parquet") == "s3://bucket/2023/a.parquet"
+    assert listing._as_uri("file:///data/a.parquet") == listing._as_uri("/data/a.parquet") == "/data/a.parquet"
