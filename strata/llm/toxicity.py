@@ -74,10 +74,13 @@ def telling_words(rows: np.ndarray, slots: np.ndarray, toxic: np.ndarray) -> np.
     return np.abs(bad / max(n_bad, 1) - good / max(n_good, 1)) > 5 * error
 
 
-def fit_severity(rows: np.ndarray, slots: np.ndarray, grades: np.ndarray, passes: int = 300, rate: float = 0.2,
-                 shrink: float = 1e-5) -> SeverityModel:
-    """Maximum likelihood of the grades under a logistic cumulative link, by scaled gradient steps."""
-    n = len(grades)
+def fit_severity(rows: np.ndarray, slots: np.ndarray, grades: np.ndarray, stands_for: np.ndarray, passes: int = 300,
+                 rate: float = 0.2, shrink: float = 1e-5) -> SeverityModel:
+    """Maximum likelihood of the grades under a logistic cumulative link, by scaled gradient steps.
+
+    Each text counts as the ``stands_for`` labelled texts that it was drawn from.
+    """
+    n, part = len(grades), stands_for / stands_for.sum()
     weights, first, gaps = np.zeros(N_WORDS), 2.0, np.zeros(GRADES - 2)
     seen_w, seen_t = np.full(N_WORDS, 1e-8), np.full(GRADES - 1, 1e-8)
     for _ in range(passes):
@@ -87,9 +90,9 @@ def fit_severity(rows: np.ndarray, slots: np.ndarray, grades: np.ndarray, passes
         slope = above * (1 - above)
         every = np.arange(n)
         chance = np.maximum(above[every, grades] - above[every, grades + 1], 1e-9)
-        upper, lower = slope[every, grades] / chance, slope[every, grades + 1] / chance
-        up_w = np.bincount(slots, (upper - lower)[rows], N_WORDS) / n - shrink * weights
-        per_threshold = np.array([lower[grades == k].sum() - upper[grades == k + 1].sum() for k in range(GRADES - 1)]) / n
+        upper, lower = part * slope[every, grades] / chance, part * slope[every, grades + 1] / chance
+        up_w = np.bincount(slots, (upper - lower)[rows], N_WORDS) - shrink * weights
+        per_threshold = np.array([lower[grades == k].sum() - upper[grades == k + 1].sum() for k in range(GRADES - 1)])
         up_t = np.r_[per_threshold.sum(), np.exp(gaps) * np.cumsum(per_threshold[::-1])[::-1][1:]]
         seen_w += up_w ** 2
         seen_t += up_t ** 2
@@ -102,10 +105,12 @@ def fit_severity(rows: np.ndarray, slots: np.ndarray, grades: np.ndarray, passes
 def learn_severity(docs: DataFrame, labels: DataFrame) -> SeverityModel:
     """Learn from ``labels`` (``doc_id, toxic``: 1 toxic, 0 not, null no label) of the documents.
 
-    Without any toxic label nothing is ever toxic.
+    Each label counts as often as it was given, however few of its documents are learned from, so
+    that probabilities fit the labels' own shares. Without any toxic label nothing is ever toxic.
     """
     flags = (labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id")
              .agg((F.max("toxic") == 1).alias("toxic")))
+    given = {r["toxic"]: r["count"] for r in flags.groupBy("toxic").count().collect()}
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = flags.where("toxic").orderBy(*order).limit(MAX_PER_LABEL).union(
         flags.where("not toxic").orderBy(*order).limit(MAX_PER_LABEL))
@@ -130,7 +135,8 @@ def learn_severity(docs: DataFrame, labels: DataFrame) -> SeverityModel:
     rows = np.repeat(np.arange(len(found)), sizes)
     slots, counts = (np.frombuffer(b"".join(found[c]), np.int32) for c in ("slots", "counts"))
     grades, telling = severity_grades(rows, slots, counts, toxic), telling_words(rows, slots, toxic)[slots]
-    return fit_severity(rows[telling], slots[telling], grades)
+    one_of = [max(given.get(label, 0) / MAX_PER_LABEL, 1.0) for label in (False, True)]
+    return fit_severity(rows[telling], slots[telling], grades, np.where(toxic, one_of[1], one_of[0]))
 
 
 def rate_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:

@@ -93,6 +93,18 @@ def test_toxicity_of_held_out_texts(spark):
     assert min(held[0]) > max(held[1])
 
 
+def test_toxicity_keeps_its_cut_when_few_of_the_clean_texts_are_learned_from(spark, monkeypatch):
+    # a made-up insult that all 100 toxic texts hold, and 300 of the 900 others: a quarter of its texts are toxic
+    rows = [(i, corpus.prose(30, i) + " blarg" * (i % 10 < 4), int(i % 10 == 0)) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    for most in (1000, 100):
+        monkeypatch.setattr(toxicity, "MAX_PER_LABEL", most)
+        found = toxicity.rate_toxicity(docs, toxicity.learn_severity(docs, docs.select("doc_id", "toxic")))
+        chance = found.where("doc_id % 10 < 4").agg(F.avg("probability")).first()[0]
+        assert 0.15 < chance < 0.35
+        assert found.where("toxic").count() == 0
+
+
 def test_scores_match_a_plain_automaton(docs):
     low = str.maketrans({c: c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"})
     texts = {i: [*corpus.words((t or "").translate(low)), None] for i, t, *_ in corpus.rows() if i is not None and i != 5}
