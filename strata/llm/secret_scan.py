@@ -1,20 +1,23 @@
 """Secret scans: fixed patterns, and a conditional random field for secrets without a known form.
 
-A linear-chain conditional random field tags the tokens around every run of value characters that
-holds a digit: B where a secret begins, I inside one, O elsewhere. Features are a token's shape,
-its neighbours and traits of the whole file; the best tag sequence is found by Viterbi. A tag other
-than O is only allowed on runs of ``MIN_SECRET`` characters or more with a digit, so text away from
-such runs is O for any weights, and decoding only the windows around them gives the same tags as
-decoding the whole text.
+A linear-chain conditional random field tags every token of a text: B where a secret begins, I inside
+one, O elsewhere. Features are a token's shape and mixture of characters, its neighbours and traits of
+the whole file. Each feature belongs to one token, so the scores of a token and of its effect on its
+neighbours are worked out once per distinct token. The best tag sequence is found by Viterbi, which
+only has to look at stretches where a secret could score above none at all.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from string import ascii_letters, ascii_uppercase, digits
 
 import numpy as np
 import pandas as pd
@@ -23,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.common import documents, fresh_name
+from strata.llm.textbytes import mix
 
 # Forms of secrets that are always reported: kind, pattern, group to measure, least length.
 PATTERNS = (
@@ -33,13 +37,19 @@ PATTERNS = (
 ASSIGN_NAMES = ("passw", "secret", "token", "api")
 LEARNED = "learned"
 
-# Windows that the model learns from, at most: those with the smallest hashed texts.
+# The model learns from at most so many windows, out of at most so many documents.
 MAX_WINDOWS = 3_000
+MAX_DOCUMENTS = 10_000
 LONGEST_WINDOW = 24
-MIN_SECRET = 12
-CONTEXT = 4
+OVERLAP = 8
+# How much likelier than others windows are drawn that hold a digit, or a secret of fixed form.
+DIGIT_ODDS, SECRET_ODDS = 30, 1000
+LONG_RUN = 12
 N_FEATURES = 1 << 13
-# Scores of the tags O, B and I at a window's start, and of what cannot be.
+BESIDE = (-3, -2, -1, 1, 2)
+# Characters of distinct tokens, each with some for its scores, that a process remembers.
+REMEMBERED = 6 << 20
+# Scores of what cannot be, and of the tags O, B and I at a text's start.
 BARRED = -1e9
 FIRST = np.array([0.0, 0.0, BARRED])
 
@@ -47,8 +57,13 @@ _DIGIT = re.compile(r"[0-9]")
 _VALUE = re.compile(r"[A-Za-z0-9+/_.=-]+")
 _TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]+|[^\sA-Za-z0-9+/_.=-]")
 _VALUE_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-")
-# Bytes of text looked at on either side of a run for its neighbours.
-_REACH = 80
+_FORM = str.maketrans(ascii_letters + digits, "a" * 26 + "A" * 26 + "0" * 10)
+_REPEATED = re.compile(r"a+|A+|0+")
+_KINDS = (("d", frozenset(digits)), ("x", frozenset(ascii_letters) - frozenset("abcdefABCDEF")), ("u", frozenset(ascii_uppercase)),
+          ("p", frozenset(".")), ("s", frozenset("-+/_=")))
+_PLACES = [zlib.crc32(f"{place}:".encode()) for place in BESIDE]
+# What may follow a value of fixed form without a gap and still belong to the secret.
+_JOINED = re.compile(r"(?:[!@#$%^*~]+[A-Za-z0-9+/_.=-]+)*")
 
 Span = tuple[int, int, str]
 
@@ -68,81 +83,120 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def digit_runs(text: str) -> list[tuple[int, int]]:
-    """Runs of value characters with a digit and at least ``MIN_SECRET`` characters."""
+    """Runs of value characters with a digit and at least ``LONG_RUN`` characters."""
     runs, at = [], 0
     while m := _DIGIT.search(text, at):
         start = m.start()
         while start > at and text[start - 1] in _VALUE_CHARS:
             start -= 1
         at = _VALUE.match(text, start).end()
-        if at - start >= MIN_SECRET:
+        if at - start >= LONG_RUN:
             runs.append((start, at))
     return runs
 
 
-@dataclass
-class Window:
-    """Tokens around one run or several close ones: their spans, features, and which may be secret."""
-
-    spans: list[tuple[int, int]]
-    features: list[list[int]]
-    open: list[bool]
+def _slot(feature: str) -> int:
+    return zlib.crc32(feature.encode()) % N_FEATURES
 
 
-def _shape(token: str) -> str:
-    short = re.sub(r"[a-z]+", "a", re.sub(r"[A-Z]+", "A", re.sub(r"[0-9]+", "0", token[:200])))
-    return short if len(short) <= 6 else short[:3] + "~" + str(min(len(short) // 8, 6))
+@lru_cache(1 << 14)
+def _form_slots(form: str, length: int) -> tuple[list[int], list[int]]:
+    """Features of a token's shape and length for itself, and of its shape for each place of ``BESIDE``."""
+    short = _REPEATED.sub(lambda m: m[0][0], form)
+    shape = short if len(short) <= 6 else short[:3] + "~" + str(min(len(short) // 8, 6))
+    return [_slot(f"shape={shape}"), _slot(f"length={length}")], [_slot(f"{place}:shape={shape}") for place in BESIDE]
 
 
 def _mixture(token: str) -> str:
     """How evenly the characters of a token are spread, and which kinds it holds."""
-    counts = np.fromiter(Counter(token[:4096]).values(), float)
-    share = counts / counts.sum()
-    kinds = "".join(k for k, p in (("d", "[0-9]"), ("x", "[g-zG-Z]"), ("u", "[A-Z]"), ("p", "[.]"), ("s", "[-+/_=]")) if re.search(p, token))
-    return f"{int(-(share * np.log2(share)).sum() * 2)}{kinds}"
-
-
-def windows(text: str) -> list[Window]:
-    """Token windows around the digit runs of a text; none for a text without such runs."""
-    runs = digit_runs(text)
-    traits = (f"runs{min(len(runs).bit_length(), 6)}", f"size{min(len(text).bit_length(), 20)}")
-    out, i = [], 0
-    while i < len(runs):
-        j = i
-        while j + 1 < len(runs) and runs[j + 1][0] - runs[j][1] <= _REACH:
-            j += 1
-        begin, end = max(0, runs[i][0] - _REACH), min(len(text), runs[j][1] + _REACH)
-        spans = [m.span() for m in _TOKEN.finditer(text, begin, end)]
-        first = next(k for k, s in enumerate(spans) if s[1] > runs[i][0])
-        last = max(k for k, s in enumerate(spans) if s[0] < runs[j][1])
-        spans = spans[max(0, first - CONTEXT):last + CONTEXT + 1]
-        inside = set(runs[i:j + 1])
-        words = [text[a:min(b, a + 4096)] for a, b in spans]
-        shapes = [_shape(w) for w in words]
-        features = []
-        for k, word in enumerate(words):
-            own = [f"shape={shapes[k]}", f"length={min(len(word), 64) // 4}", *traits, "bias"]
-            if spans[k] in inside:
-                own.append(f"mixture={_mixture(word)}")
-            for step in (-3, -2, -1, 1, 2):
-                if 0 <= k + step < len(words):
-                    own.append(f"{step}:{words[k + step].lower()[:20]}")
-                    own.append(f"{step}:shape={shapes[k + step]}")
-            features.append([zlib.crc32(f.encode()) % N_FEATURES for f in own])
-        out.append(Window(spans, features, [s in inside for s in spans]))
-        i = j + 1
+    held, n = set(token), len(token)
+    spread = math.log2(n) - (sum(c * math.log2(c) for c in map(token.count, held)) / n if len(held) < n else 0)
+    return f"{int(spread * 2 + 1e-9)}{''.join(kind for kind, chars in _KINDS if not chars.isdisjoint(held))}"
+
+
+def token_features(token: str) -> list[int]:
+    """Features that a token gives to itself (3), and then to the token for which it is at each place of ``BESIDE`` (2 each)."""
+    token = token[:4096]
+    own, beside = _form_slots(token[:200].translate(_FORM), min(len(token), 64) // 4)
+    word = token[:20].lower().encode()
+    out = [*own, _slot(f"mixture={_mixture(token)}")]
+    for start, shape in zip(_PLACES, beside, strict=True):
+        out += (zlib.crc32(word, start) % N_FEATURES, shape)
     return out
 
 
-def pattern_tags(found: list[Span], window: Window) -> list[int]:
-    """Tags of a window's tokens according to the fixed patterns, used to learn from."""
-    tags: list[int] = []
-    for (start, end), may in zip(window.spans, window.open, strict=True):
-        hit = may and any(s[0] < end and start < s[1] for s in found)
-        tags.append(0 if not hit else 2 if tags and tags[-1] else 1)
+def text_features(text: str) -> list[int]:
+    """Features that all tokens of a text share."""
+    return [_slot(f"runs{min(len(digit_runs(text)).bit_length(), 6)}"), _slot(f"size{min(len(text).bit_length(), 20)}"), _slot("bias")]
+
+
+def named_values(text: str) -> list[int]:
+    """Where values end that a name calls secret, also shorter ones than are always reported.
+
+    With all that is joined to it, such a value has the least length of the fixed form, or half of it and a digit.
+    """
+    low = text.lower()
+    if not any(name in low for name in ASSIGN_NAMES):
+        return []
+    _, pattern, group, least = PATTERNS[0]
+    values = [(m.start(group), _JOINED.match(text, m.end(group)).end(), m.end(group)) for m in pattern.finditer(text)]
+    return [value for start, end, value in values if end - start >= (least // 2 if _DIGIT.search(text, start, end) else least)]
+
+
+def pattern_tags(text: str, spans: list[tuple[int, int]]) -> list[int]:
+    """Tags of a text's tokens according to the fixed patterns, used to learn from.
+
+    A secret begins at the token that holds the value, not at its name, and goes on over what is joined to it.
+    """
+    tags, starts = [0] * len(spans), [start for start, _ in spans]
+    for end in sorted({end for _, end, _ in pattern_spans(text)} | set(named_values(text))):
+        first = bisect_left(starts, end) - 1
+        last = bisect_left(starts, _JOINED.match(text, spans[first][1]).end())
+        tags[first:last] = [1] + [2] * (last - first - 1)
     return tags
 
 
+def best_tags(scores: np.ndarray, step: np.ndarray, start: np.ndarray = FIRST) -> list[int]:
+    """The best tag sequence for the scores of each token's tags, by Viterbi."""
+    best, back = scores[0] + start, []
+    for row in scores[1:]:
+        paths = best[:, None] + step
+        back.append(paths.argmax(axis=0))
+        best = paths.max(axis=0) + row
+    out = [int(best.argmax())]
+    for pointers in reversed(back):
+        out.append(int(pointers[out[-1]]))
+    return out[::-1]
+
+
+class _Lexicon(dict):
+    """Numbers of distinct tokens, and the scores of the features that each gives to itself and its neighbours."""
+
+    def __init__(self, emit: np.ndarray) -> None:
+        self.emit, self.fresh, self.held = emit, [], 0
+        self.scores = np.zeros((1 << 12, 1 + len(BESIDE), 3))
+
+    def __missing__(self, token: str) -> int:
+        self[token] = number = len(self)
+        self.fresh.append(token)
+        self.held += len(token) + 50
+        return number
+
+    def look_up(self, tokens: list[str]) -> np.ndarray:
+        if self.held > REMEMBERED:
+            self.clear()
+            self.held = 0
+        numbers = np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
+        if self.fresh:
+            while len(self) > len(self.scores):
+                self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
+            slots = np.array([token_features(t) for t in self.fresh])
+            self.scores[len(self) - len(self.fresh):len(self)] = np.add.reduceat(
+                self.emit[slots], [0, *range(3, slots.shape[1], 2)], axis=1)
+            self.fresh = []
+        return self.scores[numbers]
+
+
 @dataclass
 class TagModel:
     """Weights of features by tag (``emit``) and of tag pairs (``step``)."""
@@ -150,60 +204,105 @@ class TagModel:
     emit: np.ndarray
     step: np.ndarray
 
-    def tags(self, window: Window) -> list[int]:
-        """The best tag sequence of a window, by Viterbi."""
-        scores = np.stack([self.emit[f].sum(axis=0) for f in window.features])
-        scores[~np.array(window.open), 1:] = BARRED
-        best, back = scores[0] + FIRST, []
-        for row in scores[1:]:
-            paths = best[:, None] + self.step
-            back.append(paths.argmax(axis=0))
-            best = paths.max(axis=0) + row
-        out = [int(best.argmax())]
-        for pointers in reversed(back):
-            out.append(int(pointers[out[-1]]))
-        return out[::-1]
+    def __post_init__(self) -> None:
+        self._lexicon = _Lexicon(self.emit)
+
+    def __reduce__(self) -> tuple:
+        return TagModel, (self.emit, self.step)
+
+    def scores(self, text: str, tokens: list[str]) -> np.ndarray:
+        """Scores of the tags O, B and I for every token of a text."""
+        given = self._lexicon.look_up(tokens)
+        out = given[:, 0] + self.emit[text_features(text)].sum(axis=0)
+        for k, place in enumerate(BESIDE, 1):
+            if place < 0:
+                out[-place:] += given[:place, k]
+            else:
+                out[:-place] += given[place:, k]
+        return out
+
+    def tags(self, scores: np.ndarray) -> np.ndarray:
+        """The best tag sequence of a text.
+
+        A stretch of B and I can only beat O throughout if the most that its tokens can gain adds up to
+        more than nothing. All tokens outside such stretches are O, and each stretch is decoded by itself.
+        """
+        out = np.zeros(len(scores), np.int8)
+        step = self.step - self.step[0, 0]
+        gain = scores[:, 1:].max(axis=1) - scores[:, 0] + step[:, 1:].max()
+        gain[0] += max(0.0, -step[:, 1:].max())
+        leave = max(0.0, step[1:, 0].max()) + 1e-6
+        if len(gain) * max(gain.max(), 0.0) + min(gain.max(), 0.0) + leave <= 0:
+            return out
+        sums = np.concatenate([[0.0], np.cumsum(gain)])
+        most = np.maximum.accumulate(sums[:0:-1])[::-1] - np.minimum.accumulate(sums[:-1])
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], most + leave > 0, [False]])))
+        for first, last in edges.reshape(-1, 2):
+            begin, end = max(first - 1, 0), min(last + 1, len(scores))
+            part = scores[begin:end].copy()
+            part[:first - begin, 1:] = part[last - begin:, 1:] = BARRED
+            out[begin:end] = best_tags(part, self.step)
+        return out
 
     def spans(self, text: str) -> list[Span]:
         """Secrets that the model finds in a text."""
+        tokens = _TOKEN.findall(text)
+        if not tokens:
+            return []
+        tags = self.tags(self.scores(text, tokens))
+        if not tags.any():
+            return []
         out: list[Span] = []
-        for window in windows(text):
-            for (start, end), tag in zip(window.spans, self.tags(window), strict=True):
-                if tag == 1:
-                    out.append((start, end, LEARNED))
-                elif tag == 2:
-                    out[-1] = (out[-1][0], end, LEARNED)
+        for m, tag in zip(_TOKEN.finditer(text), tags, strict=True):
+            if tag == 1:
+                out.append((*m.span(), LEARNED))
+            elif tag == 2:
+                out[-1] = (out[-1][0], m.end(), LEARNED)
         return out
 
 
+@dataclass
+class Window:
+    """Some tokens of a text to learn from: features and tag of each, and how many windows it was drawn from."""
+
+    features: list[list[int]]
+    tags: list[int]
+    stands_for: float = 1.0
+
+
 def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     top = x.max(axis=axis, keepdims=True)
     return np.squeeze(top, axis) + np.log(np.exp(x - top).sum(axis=axis))
 
 
-def fit_tags(examples: list[tuple[Window, list[int]]], passes: int = 60, rate: float = 0.3, shrink: float = 1e-5) -> TagModel:
-    """Fit the random field by gradient ascent on the likelihood of the tags, all windows at once."""
+def fit_tags(examples: list[Window], passes: int = 60, rate: float = 0.3, shrink: float = 1e-5) -> TagModel:
+    """Fit the random field by gradient ascent on the likelihood of the tags, all windows at once.
+
+    A window may begin inside a secret.
+    """
     emit, step = np.zeros((N_FEATURES + 1, 3)), np.zeros((3, 3))
     step[0, 2] = BARRED
-    if not any(any(tags) for _, tags in examples):
+    if not any(any(w.tags) for w in examples):
         emit[:, 1:] = BARRED  # no secret to learn from: none is ever found
         return TagModel(emit, step)
-    n, length = len(examples), max(len(t) for _, t in examples)
-    width = max(len(f) for w, _ in examples for f in w.features)
+    n, length = len(examples), max(len(w.tags) for w in examples)
+    width = max(len(f) for w in examples for f in w.features)
     index = np.full((n, length, width), N_FEATURES, np.int32)
-    gold, real, shut = np.zeros((n, length), int), np.zeros((n, length), bool), np.ones((n, length), bool)
-    for i, (window, tags) in enumerate(examples):
+    gold, real = np.zeros((n, length), int), np.zeros((n, length), bool)
+    for i, window in enumerate(examples):
         for k, f in enumerate(window.features):
             index[i, k, :len(f)] = f
-        gold[i, :len(tags)], real[i, :len(tags)], shut[i, :len(tags)] = tags, True, ~np.array(window.open)
+        gold[i, :len(window.tags)], real[i, :len(window.tags)] = window.tags, True
+    part = np.array([w.stands_for for w in examples])
+    part /= part.sum()
     target = np.eye(3)[gold] * real[..., None]
-    pairs = np.einsum("nta,ntb->ab", target[:, :-1], target[:, 1:])
+    pairs = np.einsum("n,nta,ntb->ab", part, target[:, :-1], target[:, 1:])
     seen_emit, seen_step = np.full_like(emit, 1e-8), np.full_like(step, 1e-8)
     for _ in range(passes):
         scores = emit.astype(np.float32)[index].sum(axis=2).astype(float)
-        scores[shut, 1:] = BARRED
+        scores[~real, 1:] = BARRED
         ahead, behind = np.empty_like(scores), np.zeros_like(scores)
-        ahead[:, 0] = scores[:, 0] + FIRST
+        ahead[:, 0] = scores[:, 0]
         for t in range(1, length):
             ahead[:, t] = _log_sum(ahead[:, t - 1, :, None] + step, 1) + scores[:, t]
         for t in range(length - 2, -1, -1):
@@ -211,8 +310,8 @@ def fit_tags(examples: list[tuple[Window, list[int]]], passes: int = 60, rate: f
         whole = _log_sum(ahead[:, -1], 1)
         expected = np.exp(ahead + behind - whole[:, None, None]) * real[..., None]
         both = np.exp(ahead[:, :-1, :, None] + step + (scores + behind)[:, 1:, None, :] - whole[:, None, None, None])
-        up_step = (pairs - (both * real[:, 1:, None, None]).sum(axis=(0, 1))) / n
-        error = (target - expected) / n
+        up_step = pairs - np.einsum("n,ntab->ab", part, both * real[:, 1:, None, None])
+        error = (target - expected) * part[:, None, None]
         up = np.stack([np.bincount(index.ravel(), np.repeat(error[..., k].ravel(), width), N_FEATURES + 1) for k in range(3)], 1)
         up -= shrink * emit
         up[-1] = up_step[0, 2] = 0
@@ -223,29 +322,61 @@ def fit_tags(examples: list[tuple[Window, list[int]]], passes: int = 60, rate: f
     return TagModel(emit, step)
 
 
-def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def draw_windows(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Overlapping windows of whole texts, each with the tokens beside it: the first ``most`` in the order of drawing."""
+    rows, bound = [], math.inf
     for batch in batches:
-        rows = []
-        for text in batch.column("text").to_pylist():
-            found = pattern_spans(text)
-            rows += [(w.features, w.open, pattern_tags(found, w)) for w in windows(text) if len(w.spans) <= LONGEST_WINDOW]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(
-                (pa.list_(pa.list_(pa.int32())), pa.list_(pa.bool_()), pa.list_(pa.int32())))], ["features", "open", "tags"])
+        for text, key in zip(batch.column("text").to_pylist(), batch.column("key").to_pylist(), strict=True):
+            spans = [m.span() for m in _TOKEN.finditer(text)]
+            tags, shared = pattern_tags(text, spans), text_features(text)
+            firsts = range(0, max(len(spans) - OVERLAP, 1) if spans else 0, LONGEST_WINDOW - OVERLAP)
+            chances = mix(np.uint64(key % (1 << 64)) + mix(np.array(firsts, np.uint64) + np.uint64(1))) / 2.0 ** 64
+            for first, chance in zip(firsts, chances.tolist(), strict=True):
+                last = min(first + LONGEST_WINDOW, len(spans))
+                own = tags[first:last]
+                odds = SECRET_ODDS if any(own) else DIGIT_ODDS if _DIGIT.search(text, spans[first][0], spans[last - 1][1]) else 1
+                if chance / odds <= bound:
+                    begin = max(first + BESIDE[0], 0)
+                    tokens = [text[a:min(b, a + 4096)] for a, b in spans[begin:last + BESIDE[-1]]]
+                    rows.append((chance / odds, key, first, odds, tokens, first - begin, own, shared))
+            if len(rows) > 2 * most:
+                rows.sort()
+                del rows[most:]
+                bound = rows[-1][0]
+    rows.sort()
+    yield pa.RecordBatch.from_arrays(
+        [pa.array([r[k] for r in rows[:most]], kind) for k, kind in enumerate(
+            (pa.float64(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.string()), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32())))],
+        ["place", "key", "first", "odds", "tokens", "skip", "tags", "shared"])
+
+
+def window_features(tokens: list[str], skip: int, n: int, shared: list[int]) -> list[list[int]]:
+    """Features of ``n`` tokens after the first ``skip``."""
+    given = [token_features(t) for t in tokens]
+    return [given[k][:3] + shared + [f for i, place in enumerate(BESIDE) if 0 <= k + place < len(given)
+                                     for f in given[k + place][3 + 2 * i:5 + 2 * i]]
+            for k in range(skip, skip + n)]
 
 
 def learn_secrets(docs: DataFrame, max_windows: int = MAX_WINDOWS) -> TagModel:
     """Learn the random field from token windows of documents, tagged by the fixed patterns.
 
-    At most ``max_windows`` documents with a digit are read for it, those with the smallest
-    hashes, and at most as many windows.
+    The ``MAX_DOCUMENTS`` documents with the smallest hashes are cut into overlapping windows, and
+    ``max_windows`` of these are drawn: those with the smallest hashes, divided by their odds. Each
+    counts for as many windows as it was drawn from, so the odds shift no probability.
     """
-    order = F.xxhash64("text", "doc_id")
-    rows = docs.select("doc_id", "text").where(F.col("text").rlike("[0-9]"))
-    last = rows.select(order.alias("h")).orderBy("h").limit(max_windows).agg(F.max("h")).first()[0]
-    found = rows.where(order <= F.lit(last)).select("text").mapInArrow(
-        _examples, "features array<array<int>>, open array<boolean>, tags array<int>").limit(max_windows).collect() if last is not None else []
-    return fit_tags([(Window([], r["features"], r["open"]), r["tags"]) for r in found])
+    rows = docs.select("text", F.xxhash64("text", "doc_id").alias("key")).where(F.length("text") > 0)
+    last = rows.select("key").orderBy("key").limit(MAX_DOCUMENTS).agg(F.max("key")).first()[0]
+    if last is None:
+        return fit_tags([])
+    drawn = (rows.where(F.col("key") <= F.lit(last))
+             .mapInArrow(lambda batches: draw_windows(batches, max_windows + 1), "place double, key long, first long, odds int, "
+                         "tokens array<string>, skip int, tags array<int>, shared array<int>")
+             .orderBy("place", "key", "first").limit(max_windows + 1).collect())
+    # the first window left out tells how likely each of the others was to be drawn
+    bound = drawn.pop()["place"] if len(drawn) > max_windows else math.inf
+    return fit_tags([Window(window_features(r["tokens"], r["skip"], len(r["tags"]), r["shared"]), r["tags"],
+                            max(1.0, 1 / (bound * r["odds"]))) for r in drawn])
 
 
 def all_spans(text: str | None, model: TagModel) -> list[Span]:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import os
+import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -40,6 +42,31 @@ def test_the_tag_model_finds_secrets_without_a_known_form(spark):
     assert [(kind, text[a:b]) for a, b, kind in secret_scan.all_spans(text, model)] == [("learned", secret)]
 
 
+def test_secrets_without_digits_short_ones_and_broken_ones_are_found(spark):
+    # made-up credentials of five forms, and addresses and numbers that are none
+    def line(i: int) -> str:
+        a, b, c, d = (w.lower() for w in random.Random(i).choices(corpus.WORDS[:20], k=4))
+        value = [f"{a}-{b}-{c}-{d}", f"{a}{b}!{c[:3]}#{i % 90}", f"{i:04x}{KEY}", f"{a}{i % 90}", f"{a[0].upper()}@{b[:2]}!{c[:3]}#{i % 90}"][i // 2 % 5]
+        named = ["password", "secret", "token", "api_key"][i // 2 % 4] + (f' = "{value}"' if i % 3 else f": {value}")
+        return f"{corpus.prose(20, i)} {named if i % 2 else f'mail a.{i}@host{i}.example.com 10.20.30.{i} well-known'} {corpus.prose(9, -i - 1)}"
+
+    model = secret_scan.learn_secrets(spark.createDataFrame([(i, line(i)) for i in range(600)], "doc_id long, text string"))
+    for name, secret in (("passphrase = ", "correct-horse-battery-staple"), ("pwd: ", "hunter22"), ("pwd = ", "P@ss!w0rd#24")):
+        text = f"stone river {name}{secret} glass winter" if ":" in name else f'stone river {name}"{secret}" glass winter'
+        assert [text[a:b] for a, b, _ in secret_scan.all_spans(text, model)] == [secret]
+    assert not secret_scan.all_spans("stone river mail a.77@host9.example.com from 10.20.30.40 well-known", model)
+
+
+def test_decoding_by_stretches_equals_decoding_whole_texts():
+    rng = np.random.default_rng(3)
+    for _ in range(300):
+        step = rng.normal(size=(3, 3))
+        step[0, 2] = secret_scan.BARRED
+        scores = rng.normal(size=(rng.integers(1, 60), 3)) + [rng.uniform(0, 5), 0, 0]
+        model = secret_scan.TagModel(np.zeros((secret_scan.N_FEATURES + 1, 3)), step)
+        assert model.tags(scores).tolist() == secret_scan.best_tags(scores, step)
+
+
 def test_masking_changes_only_rows_with_secrets(spark, docs):
     made_up = spark.createDataFrame([(900, f"my token={KEY} here", "en", None, 48, None, None, None)], corpus.SCHEMA)
     before = {r.doc_id: r for r in docs.union(made_up).collect()}
