@@ -57,6 +57,17 @@ def test_secrets_without_digits_short_ones_and_broken_ones_are_found(spark):
     assert not secret_scan.all_spans("stone river mail a.77@host9.example.com from 10.20.30.40 well-known", model)
 
 
+def test_key_lists_are_learned_from_whatever_the_partitions(spark, monkeypatch):
+    # made-up lists of keys, all close together
+    lists = [(i, "\n".join(f'token = "{i * 40 + k:06x}{KEY}"' for k in range(40))) for i in range(30)]
+    learned = []
+    monkeypatch.setattr(secret_scan, "fit_tags", learned.append)
+    for n in (1, 7):
+        secret_scan.learn_secrets(spark.createDataFrame(lists, "doc_id long, text string").repartition(n), 50)
+    assert learned[0] == learned[1] and len(learned[0]) == 50
+    assert all(any(w.tags) and len(w.tags) <= secret_scan.LONGEST_WINDOW for w in learned[0])
+
+
 def test_decoding_by_stretches_equals_decoding_whole_texts():
     rng = np.random.default_rng(3)
     for _ in range(300):
