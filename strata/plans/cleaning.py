@@ -31,7 +31,7 @@ IMPUTE_DISTANCE_BANDS = [0.0, 1.0, 2.0, 5.0, 10.0, 20.0]
 
 def silver_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write Bronze, then Silver from it (partitioned by pickup day); return stored Silver."""
-    run = TripRun(spark, tables_dir)
+    run = TripRun(spark, tables_dir, catalog=True)
     return run.stored_silver
 
 

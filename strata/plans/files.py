@@ -13,7 +13,7 @@ from strata.operators.ledger import ledger_status
 from strata.plans import trips
 from strata.plans.layers import TRIP_LAYERS_SQL
 from strata.plans.loads import REJECTED_TABLE
-from strata.plans.run import TripRun
+from strata.plans.run import TripRun, kept_run
 from strata.sources.footers import drift_report, validate_footers
 from strata.sources.listing import landing_routes as route_objects
 from strata.sources.listing import source_manifest as parquet_manifest
@@ -34,9 +34,10 @@ def landing_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_schema_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw footer checked against the standard columns.
 
-    Files that lack one are listed in the run's rejected-files table, as a Bronze load does.
+    Files that lack one are listed in a rejected-files table, as a Bronze load does. It is kept for
+    the input folder (see kept_run), apart from the table of real loads.
     """
-    run = TripRun(spark, tables_dir)
+    run = kept_run(spark, tables_dir, "checks")
     checks = validate_footers(run.input("file_columns"), trips.standard_physical_types())
     run.store.write(checks.where(~F.col("valid")).select("source_file", "missing_columns"), REJECTED_TABLE)
     return checks

@@ -16,14 +16,14 @@ from strata.operators.quantiles import approx_quantiles
 from strata.operators.ranking import heavy_hitters, top_keys
 from strata.plans import layers, trips
 from strata.plans.layers import TRIP_LAYERS_SQL
-from strata.plans.run import TripRun
+from strata.plans.run import TripRun, served_gold
 
 # Lower bounds (minutes) of the trip-duration histogram buckets; the last bucket is open-ended.
 DURATION_EDGES = [0, 1, 5, 10, 20, 30, 60, 180]
 
-# The serving reads, as Spark SQL over the catalogued Gold tables.
-SERVE_MONTHLY_QUERY = "SELECT pickup_month, avg_total_amount, total_trips FROM {table} ORDER BY pickup_month"
-SERVE_HOURLY_QUERY = ("SELECT pickup_hour, avg_passenger_count, valid_passenger_records FROM {table} "
+# The serving reads, as Spark SQL over the stored Gold tables.
+SERVE_MONTHLY_QUERY = "SELECT pickup_month, avg_total_amount, total_trips FROM {gold} ORDER BY pickup_month"
+SERVE_HOURLY_QUERY = ("SELECT pickup_hour, avg_passenger_count, valid_passenger_records FROM {gold} "
                       "ORDER BY pickup_hour")
 
 
@@ -33,7 +33,7 @@ def _month() -> dict:
 
 def gold_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write Gold monthly amount and Gold May hourly passengers from Silver; return monthly."""
-    run = TripRun(spark, tables_dir)
+    run = TripRun(spark, tables_dir, catalog=True)
     monthly, _ = run.stored_gold
     return monthly
 
@@ -46,22 +46,19 @@ def hourly_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def serve_monthly_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly question, read from the stored Gold table in month order."""
-    run = TripRun(spark, tables_dir)
-    run.stored_gold
-    return spark.sql(SERVE_MONTHLY_QUERY.format(table=trips.GOLD_MONTHLY_TABLE))
+    monthly, _ = served_gold(spark, tables_dir)
+    return spark.sql(SERVE_MONTHLY_QUERY, gold=monthly)
 
 
 def serve_hourly_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hourly question, read from the stored Gold table in hour order."""
-    run = TripRun(spark, tables_dir)
-    run.stored_gold
-    return spark.sql(SERVE_HOURLY_QUERY.format(table=trips.GOLD_HOURLY_TABLE))
+    _, hourly = served_gold(spark, tables_dir)
+    return spark.sql(SERVE_HOURLY_QUERY, gold=hourly)
 
 
 def dashboard_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The four dashboard series as one long (series, bucket, value) table from the Gold tables."""
-    run = TripRun(spark, tables_dir)
-    monthly, hourly = run.stored_gold
+    """The four dashboard series as one long (series, bucket, value) table from the stored Gold tables."""
+    monthly, hourly = served_gold(spark, tables_dir)
     month_label = F.date_format("pickup_month", "yyyy-MM")
     hour_label = F.lpad(F.col("pickup_hour").cast("string"), 2, "0")
     return long_series([

@@ -3,7 +3,8 @@
 The input folder holds the raw tables as Parquet: ``trip_records`` (raw rows, each with the raw
 path of the file it came from), ``raw_files`` (the raw folder listing), ``file_columns`` (each
 file's footer) and ``load_log`` (ledger lines of earlier loads). A run keeps its own folder under
-``spark.checkpoint.dir`` for the tables it writes, and a single audit timestamp.
+``spark.checkpoint.dir`` for the tables it writes, and a single audit timestamp. Only jobs that publish
+tables name them in the session's catalog; a report's own layers are read by their place.
 """
 
 from __future__ import annotations
@@ -13,17 +14,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import layers, trips
-from strata.sources.tables import TableStore, run_timestamp, work_root
+from strata.sources.tables import TableStore, kept_root, run_timestamp, work_root
 
 
 class TripRun:
     """Inputs, stored layers and audit time of one run."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, root: str | None = None, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, tables_dir: str, root: str | None = None, catalog: bool = False):
         self.spark = spark
         self.tables_dir = tables_dir.rstrip("/")
         self.root = root or work_root(spark)
-        self.store = TableStore(spark, self.root, fmt)
+        self.store = TableStore(spark, self.root, catalog=catalog)
         self.ts = run_timestamp()
         self.landing_root = f"{self.root}/landing"
 
@@ -88,3 +89,25 @@ class TripRun:
         monthly = self.store.write(layers.gold_monthly(self.silver, self.ts), trips.GOLD_MONTHLY_TABLE)
         hourly = self.store.write(layers.gold_hourly(self.silver, self.ts), trips.GOLD_HOURLY_TABLE)
         return monthly, hourly
+
+
+def kept_run(spark: SparkSession, tables_dir: str, purpose: str) -> TripRun:
+    """A run whose stored tables later runs over the same input find again.
+
+    ``purpose`` keeps the tables of different jobs apart.
+    """
+    names = ["trip_records", "raw_files", "file_columns", "load_log"]
+    found = [f"{tables_dir.rstrip('/')}/{n}.parquet" for n in names]
+    return TripRun(spark, tables_dir, root=kept_root(spark, found, purpose))
+
+
+def served_gold(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The stored Gold tables of an input folder (monthly, hourly).
+
+    They are built when they are first asked for. From then on this only reads: it writes no file and
+    leaves the catalog as it is.
+    """
+    run = kept_run(spark, tables_dir, "gold")
+    if run.store.exists(trips.GOLD_MONTHLY_TABLE) and run.store.exists(trips.GOLD_HOURLY_TABLE):
+        return run.store.read(trips.GOLD_MONTHLY_TABLE), run.store.read(trips.GOLD_HOURLY_TABLE)
+    return run.stored_gold

@@ -18,7 +18,8 @@ from strata.functions.columns import count_true, month_start, round_half_away, w
 from strata.operators.rules import all_rules_pass
 from strata.plans import layers, loads, trips
 from strata.sources.footers import read_footers, validate_footers
-from strata.sources.tables import TableStore
+from strata.sources.ingest import path_partitions
+from strata.sources.tables import TableStore, run_timestamp
 
 
 # Fixed schema of Spark's binary file source; only the path is selected, so no body is read.
@@ -58,13 +59,14 @@ def ingest_landed_stream(spark: SparkSession, store: TableStore, landing_root: s
             return
         footers = store.snapshot(read_footers(new), f"stream_footers_{batch_id}")
         checks = validate_footers(footers, trips.standard_physical_types())
-        store.append(checks.where(~F.col("valid")).select("source_file", "missing_columns"), loads.REJECTED_TABLE)
+        loads.list_rejected(store, checks.where(~F.col("valid")))
         valid = checks.where("valid").select("source_file")
         if valid.isEmpty():
             return
         ts = F.lit(spark.sql("SELECT current_timestamp() AS t").first()["t"]).cast("timestamp")
         rows = layers.bronze_from_files(spark, footers, valid, ts)
-        loads.replace_file_rows(spark, store, trips.BRONZE_TABLE, rows, valid, loads.BRONZE_PARTITIONS)
+        loads.replace_file_rows(spark, store, trips.BRONZE_TABLE, rows, valid, loads.BRONZE_PARTITIONS,
+                                path_partitions(F.col("source_file")))
 
     query = (paths.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
@@ -93,10 +95,13 @@ def clean_stream(spark: SparkSession, bronze_path: str, silver_path: str, checkp
 
 
 def _complete_to_table(agg: DataFrame, store: TableStore, table: str, checkpoint: str) -> None:
-    """Run a streaming aggregate in complete mode, replacing ``table`` with each batch's result."""
+    """Run a streaming aggregate in complete mode, replacing ``table`` with each batch's result.
+
+    ``updated_at`` is the time of the batch.
+    """
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        store.write(df, table)
+        store.write(df.withColumn("updated_at", run_timestamp()), table)
 
     query = (agg.writeStream.outputMode("complete").foreachBatch(batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.plans import cleaning, files, layers, publish, quality, trips
 from strata.plans.layers import TRIP_LAYERS_SQL
-from strata.plans.run import TripRun
+from strata.plans.run import TripRun, kept_run
 from tests.conftest import data_dir
 
 TABLES = ["trip_records", "raw_files", "file_columns", "load_log"]
@@ -171,5 +171,5 @@ def test_imputation_beats_global_mode_on_held_out_counts(spark):
 
 def test_schema_validation_lists_the_files_to_reject(spark, small_dir):
     checks = files.raw_schema_validation(spark, small_dir).collect()
-    listed = {r.source_file for r in spark.table("ops.rejected_files").collect()}
+    listed = {r.source_file for r in kept_run(spark, small_dir, "checks").store.read("ops.rejected_files").collect()}
     assert listed == {r.source_file for r in checks if not r.valid}

@@ -35,8 +35,8 @@ def test_hourly_metric_prunes_silver_days(spark, small_dir):
     plan = _plan(layers.gold_hourly(silver, run.ts))
     assert re.search(r"PartitionFilters: \[isnotnull\(pickup_date#\d+\), \(pickup_date#\d+ >= 2023-05-01\)", plan)
     assert "PushedFilters: [IsNotNull(has_valid_passenger_count)" in plan
-    parts = {r[0] for r in spark.sql(f"SHOW PARTITIONS {trips.SILVER_TABLE}").collect()}
-    assert parts and all(p.startswith("pickup_date=") for p in parts)
+    paths = {r[0] for r in silver.select("_metadata.file_path").distinct().collect()}
+    assert paths and all(p.startswith(run.store.location(trips.SILVER_TABLE) + "/pickup_date=") for p in paths)
 
 
 def test_serving_reads_come_sorted(spark, small_dir):

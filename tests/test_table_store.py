@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import glob
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from strata.operators.models import smoothed_mode
 from strata.operators.profiles import breakdown
+from strata.plans import publish
 from strata.plans.loads import replace_file_rows
+from strata.plans.run import kept_run
 from strata.sources.tables import TableStore, work_root
 
 SCHEMA = "v int, source_file string, year int, month int"
@@ -26,10 +32,7 @@ def _replace(spark, store, rows, files):
     return sorted(tuple(r) for r in store.read("reopened.bronze", columns=["v", "source_file"]).collect())
 
 
-@pytest.mark.parametrize("forget", [False, True])
-def test_a_new_store_goes_on_with_the_stored_table(spark, bronze, forget):
-    if forget:  # as in a new process whose catalog is empty
-        spark.sql("DROP TABLE reopened.bronze")
+def test_a_new_store_goes_on_with_the_stored_table(spark, bronze):
     later = TableStore(spark, bronze.root)
     assert later.exists("reopened.bronze")
     assert _replace(spark, later, [(9, "d", 2023, 3)], ["d"]) == [(1, "a"), (2, "a"), (3, "b"), (4, "c"), (9, "d")]
@@ -39,8 +42,56 @@ def test_another_root_starts_afresh(spark, bronze):
     assert not TableStore(spark, work_root(spark)).exists("reopened.bronze")
 
 
-def test_an_emptied_file_loses_its_rows_beside_a_full_one(spark, bronze):
+def test_an_emptied_file_loses_its_rows_for_good(spark, bronze):
     assert _replace(spark, bronze, [(7, "a", 2023, 1)], ["a", "c"]) == [(3, "b"), (7, "a")]
+    again = TableStore(spark, bronze.root)
+    assert sorted(r.v for r in again.read("reopened.bronze").collect()) == [3, 7]
+    assert sorted(r.v for r in spark.read.parquet(again.location("reopened.bronze")).collect()) == [3, 7]
+
+
+def test_a_write_that_stops_halfway_leaves_the_old_table(spark, bronze):
+    before = sorted(map(tuple, bronze.read("reopened.bronze").collect()))
+    broken = spark.range(0, 400, 1, 4).select(
+        F.when(F.col("id") < 399, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))).cast("int").alias("v"))
+    with pytest.raises(Exception, match="stopped"):
+        bronze.write(broken, "reopened.bronze")
+    # a killed process cleans nothing up: its data files stay, without the file that finishes a version
+    spark.range(5).write.parquet(bronze.new_version("reopened.bronze"))
+    for store in (bronze, TableStore(spark, bronze.root)):
+        assert sorted(map(tuple, store.read("reopened.bronze").collect())) == before
+    assert bronze.write(spark.range(3), "reopened.bronze").count() == 3
+    assert TableStore(spark, bronze.root).read("reopened.bronze").columns == ["id"]
+
+
+def test_earlier_versions_stay_readable(spark, bronze):
+    bronze.write(spark.range(3), "kept.numbers", label="before")
+    bronze.write(spark.range(5), "kept.numbers", label="after")
+    assert [bronze.read("kept.numbers", version=v).count() for v in ("before", "after", None)] == [3, 5, 5]
+    with pytest.raises(LookupError):
+        bronze.read("kept.numbers", version="never")
+
+
+def test_only_a_publishing_store_touches_the_catalog(spark, bronze):
+    production = TableStore(spark, work_root(spark), catalog=True)
+    production.write(spark.range(3), "shop.numbers")
+    TableStore(spark, work_root(spark)).write(spark.range(9), "shop.numbers")
+    assert spark.table("shop.numbers").count() == 3
+    production.write(spark.range(4), "shop.numbers")
+    assert spark.table("shop.numbers").count() == 4
+    production.write(spark.createDataFrame([], SCHEMA), "shop.numbers", partition_by=["year", "month"])
+    assert spark.table("shop.numbers").columns == ["v", "source_file", "year", "month"]
+    assert spark.table("shop.numbers").isEmpty()
+
+
+@pytest.mark.parametrize("ask", [publish.serve_monthly_amount, publish.serve_hourly_passengers, publish.dashboard_series])
+def test_reading_gold_again_writes_nothing(spark, small_dir, ask):
+    first = list(map(tuple, ask(spark, small_dir).collect()))
+    root = os.path.dirname(kept_run(spark, small_dir, "gold").root)
+    files = {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{root}/**", recursive=True)}
+    tables = spark.catalog.listDatabases()
+    assert list(map(tuple, ask(spark, small_dir).collect())) == first
+    assert {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{root}/**", recursive=True)} == files
+    assert spark.catalog.listDatabases() == tables
 
 
 def test_a_breakdown_without_rows_has_a_total_of_zero(spark):
