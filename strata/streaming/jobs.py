@@ -18,7 +18,6 @@ from strata.functions.columns import count_true, month_start, round_half_away, w
 from strata.operators.rules import all_rules_pass
 from strata.plans import layers, loads, trips
 from strata.sources.footers import read_footers, validate_footers
-from strata.sources.ingest import path_partitions
 from strata.sources.tables import TableStore, run_timestamp
 
 
@@ -66,7 +65,7 @@ def ingest_landed_stream(spark: SparkSession, store: TableStore, landing_root: s
         ts = F.lit(spark.sql("SELECT current_timestamp() AS t").first()["t"]).cast("timestamp")
         rows = layers.bronze_from_files(spark, footers, valid, ts)
         loads.replace_file_rows(spark, store, trips.BRONZE_TABLE, rows, valid, loads.BRONZE_PARTITIONS,
-                                path_partitions(F.col("source_file")))
+                                loads.file_places())
 
     query = (paths.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
