@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.joins import join_small
+
 DEFAULT_ACCURACY = 1000
 
 
@@ -73,7 +75,7 @@ def value_at_ranks(counts: DataFrame, ranks: DataFrame, keys: Sequence[str] = ()
     """
     probs = [i / buckets for i in range(1, buckets)]
     spread = F.percentile_approx("v", F.array(*[F.lit(p) for p in probs]), F.lit(buckets * 20)).alias("bounds")
-    bounded = (counts.join(counts.groupBy(*keys).agg(spread), on=keys) if keys
+    bounded = (join_small(counts, counts.groupBy(*keys).agg(spread), list(keys), size_hint=counts.select(*keys).distinct()) if keys
                else counts.withColumn("bounds", counts.agg(spread).scalar()))
     bucketed = (bounded.withColumn("bucket", F.size(F.filter("bounds", lambda b: b < F.col("v"))))
                 .drop("bounds"))
@@ -151,3 +153,36 @@ def exact_quantiles_linear(df: DataFrame, value: str, probs: Sequence[float],
            .withColumn("value", F.when(F.col("values") > 0,
                                        F.col("x_lo") + (F.col("x_hi") - F.col("x_lo")) * F.col("frac"))))
     return out.select(*keys, "p", "values", "value")
+
+
+def many_group_quantiles(df: DataFrame, keys: Sequence[str], wanted: dict[str, tuple[str, float]],
+                         count_name: str = "rows") -> DataFrame:
+    """Exact interpolated quantiles for very many groups, most of them small and a few huge.
+
+    ``wanted`` names each output column and says which value and probability it stands for. One row
+    per group: keys..., ``count_name`` (all rows), then the quantiles, each over the non-NULL values at
+    position (n-1)p from 0, and NULL without any.
+
+    Equal values of a group are first counted, within each task too, so a group's rows never meet
+    in one place: what is sorted by value are a group's distinct values. One more shuffle, by group,
+    serves the running counts and the final pick.
+    """
+    names = sorted({value for value, _ in wanted.values()})
+    stacked = df.select(*keys, F.inline(F.array(*[F.struct(F.lit(i).alias("which"), F.col(n).cast("double").alias("v"))
+                                                  for i, n in enumerate(names)])))
+    counts = stacked.groupBy(*keys, "which", "v").agg(F.count(F.lit(1)).alias("cnt")).repartition(*keys)
+    group = Window.partitionBy(*keys, "which", F.col("v").isNull())
+    running = (counts.withColumn("upto", F.sum("cnt").over(group.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)))
+               .withColumn("n", F.sum("cnt").over(group)))
+    picks = {}
+    for name, (value, p) in wanted.items():
+        mine = (F.col("which") == names.index(value)) & F.col("v").isNotNull()
+        place = (F.col("n") - 1) * F.lit(float(p))
+        picks[name] = [F.min(F.when(mine & (F.col("upto") > rank), F.col("v"))).alias(f"{name}_{end}")
+                       for end, rank in (("low", F.floor(place)), ("high", F.ceil(place)))]
+        picks[name].append(F.max(F.when(mine, place - F.floor(place))).alias(f"{name}_part"))
+    rows = F.sum(F.when(F.col("which") == 0, F.col("cnt"))).alias(count_name)
+    found = running.groupBy(*keys).agg(rows, *[c for three in picks.values() for c in three])
+    return found.select(*keys, count_name, *[
+        F.when(F.col(f"{n}_part") == 0, F.col(f"{n}_low")).otherwise(
+            F.col(f"{n}_low") + (F.col(f"{n}_high") - F.col(f"{n}_low")) * F.col(f"{n}_part")).alias(n) for n in wanted])

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.operators.linkage import link_records
+
 # What a cancellation and its charge have in common, besides opposite amounts.
 SAME_TRIP = ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID"]
 
@@ -35,6 +37,22 @@ def cancelled_charge_matching(spark: SparkSession, tables_dir: str) -> DataFrame
     return match_cancellations(spark.read.parquet(f"{tables_dir.rstrip('/')}/billed_trips.parquet"))
 
 
+# What billing knows of a trip, and the parts that identify it. A correction changes one field, so it
+# keeps one of the two parts.
+TRIP_FIELDS = ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance",
+               "PULocationID", "DOLocationID", "payment_type", "total_amount"]
+IDENTIFYING = [["tpep_pickup_datetime", "PULocationID"], ["tpep_dropoff_datetime", "DOLocationID"]]
+
+
+def link_corrections(corrections: DataFrame, originals: DataFrame) -> DataFrame:
+    """The original entry that each correction replaces: trip_id (the correction's) and linked_trip_id.
+
+    The ids only name the rows; they take no part in finding the original.
+    """
+    links = link_records(corrections, originals, "trip_id", "trip_id", TRIP_FIELDS, IDENTIFYING)
+    return links.select(F.col("copy").alias("trip_id"), F.col("original").alias("linked_trip_id"))
+
+
 # Reference SQL (DuckDB): cancellations with the charges they take.
 CANCELLED_CHARGE_MATCHING_SQL = """
 WITH e AS (

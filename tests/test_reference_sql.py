@@ -8,7 +8,7 @@ import math
 import duckdb
 import pytest
 
-from strata.plans import billing, cleaning, files, publish, quality
+from strata.plans import billing, changes, cleaning, files, gates, publish, quality, zones
 from tests.conftest import data_dir
 
 CASES = {
@@ -38,6 +38,9 @@ CASES = {
     "duration_histogram": (publish.duration_histogram, publish.DURATION_HISTOGRAM_SQL),
     "top_pickup_locations": (publish.top_pickup_locations, publish.TOP_PICKUP_LOCATIONS_SQL),
     "zone_hourly_demand": (publish.zone_hourly_demand, publish.ZONE_HOURLY_DEMAND_SQL),
+    "zone_pair_travel_times": (zones.zone_pair_travel_times, zones.ZONE_PAIR_TRAVEL_TIMES_SQL),
+    "gold_change_report": (changes.gold_change_report, changes.GOLD_CHANGE_REPORT_SQL),
+    "quality_gated_publish": (gates.quality_gated_publish, gates.QUALITY_GATED_PUBLISH_SQL),
     "cancelled_charge_matching": (billing.cancelled_charge_matching, billing.CANCELLED_CHARGE_MATCHING_SQL),
     "amount_threshold_exact": (cleaning.amount_threshold_exact, cleaning.AMOUNT_THRESHOLD_EXACT_SQL),
     "threshold_sensitivity": (cleaning.threshold_sensitivity, cleaning.THRESHOLD_SENSITIVITY_SQL),
