@@ -5,9 +5,10 @@ Two fixed permutations make a whole signature. The first scatters a text's shing
 shifts of one shingle lie side by side in memory, a signature is the minimum over a few slices.
 
 Texts with equal shingle sets are one node from the start, so copies cost one signature. Nodes that
-agree on a whole band meet in a bucket. Small buckets compare all their nodes. In large ones the nodes
-are compared with a leader; those that no chain of links ties to the rest of their bucket then meet every
-other node of it, in blocks, by longer signatures. Links are confirmed on the full shingle sets.
+agree on a whole band meet in a bucket. Each node is first compared with one leader, which settles most
+groups whatever their size. Only nodes of a bucket that no chain of links ties together are then compared
+with each other: pair by pair in small buckets, in blocks and by longer signatures in large ones. Links are
+confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ BANDS, BAND_ROWS = 32, 4
 LEAST_AGREEING = 72
 # Places that shingles are hashed to before they are permuted.
 UNIVERSE = 1 << 20
-# Buckets up to this size compare all their nodes with each other at once.
+# Buckets up to this size compare their unconnected nodes pair by pair.
 SMALL_BUCKET = 12
 # Places of the longer signatures that tell near misses in large buckets apart, and how many agree at
 # least where texts are linked: fewer has a chance of one in a million.
@@ -198,19 +199,27 @@ def _close_pairs(apart: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFra
     return stored(met.join(sketches, "node").groupBy("bucket", "asking", "asked").applyInArrow(_close, "a binary, b binary"), "close")
 
 
-def _ordered(pairs: DataFrame, other: str) -> DataFrame:
-    return pairs.select(F.least("node", other).alias("a"), F.greatest("node", other).alias("b"))
+def _led(shared: DataFrame) -> DataFrame:
+    """One pair ``a, b`` for each node that shares a bucket: with the likeliest centre of its group.
 
+    Each bucket is led by the node that meets most others in all buckets, and a node goes with the one of
+    its leaders that meets most. Copies that were edited apart from each other are often close to their
+    original alone, and it shares more buckets with them than they do among themselves.
+    """
+    met = shared.groupBy("node").agg(F.sum("n").alias("met"))
+    leader = shared.join(met, "node").groupBy("bucket").agg(F.max(F.struct("met", "node")).alias("leader"))
+    pairs = shared.join(leader, "bucket").where(F.col("node") != F.col("leader.node")).groupBy("node").agg(F.max("leader").alias("leader"))
+    return pairs.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
 
-def _led(large: DataFrame) -> DataFrame:
-    """Large buckets with the ``leader`` of each: of its nodes, the one that meets most others in all buckets.
 
-    Copies that were edited apart from each other are often close to their original alone, and it
-    shares more buckets with them than they do among themselves.
-    """
-    met = large.groupBy("node").agg(F.sum("n").alias("met"))
-    leader = large.join(met, "node").groupBy("bucket").agg(F.max_by("node", F.struct("met", "node")).alias("leader"))
-    return stored(large.join(leader, "bucket"), "large")
+def _unjoined(small: DataFrame, joined: DataFrame) -> DataFrame:
+    """All pairs ``a, b`` of nodes that share a small bucket and are not in one component yet."""
+    named = small.join(joined, "node", "left").select("bucket", F.struct("node", F.coalesce("component", "node").alias("component")).alias("one"))
+    mixed = named.groupBy("bucket").agg(F.array_sort(F.collect_list("one")).alias("all"), F.min("one.component").alias("least"),
+                                        F.max("one.component").alias("most")).where("least != most")
+    pairs = mixed.select(F.explode("all").alias("x"), "all").select("x", F.explode("all").alias("y"))
+    return pairs.where("x.node < y.node AND x.component != y.component").select(
+        F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
 
 def _apart(large: DataFrame, joined: DataFrame) -> DataFrame:
@@ -244,11 +253,9 @@ def near_groups(docs: DataFrame, address: str | None = None) -> DataFrame:
     buckets = nodes.select("node", F.explode("bands").alias("bucket"))
     heads = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(buckets.join(heads, "bucket"), "buckets")
-    small = shared.where(F.col("n") <= SMALL_BUCKET).groupBy("bucket").agg(F.array_sort(F.collect_list("node")).alias("nodes")).select(
-        F.explode("nodes").alias("a"), "nodes").select("a", F.explode("nodes").alias("b")).where("a < b")
-    large = _led(shared.where(F.col("n") > SMALL_BUCKET))
-    star = _ordered(large.where("node != leader"), "leader")
-    joined = components(_links(small.union(star).distinct(), nodes, rows))
+    joined = components(_links(_led(shared), nodes, rows))
+    small, large = shared.where(F.col("n") <= SMALL_BUCKET), shared.where(F.col("n") > SMALL_BUCKET)
+    joined = components(_links(_unjoined(small, joined), nodes, rows).union(joined.toDF("a", "b")))
 
     close = _close_pairs(stored(_apart(large, joined), "apart"), nodes, rows)
     joined = components(_confirmed_links(close, nodes, rows).union(joined.toDF("a", "b")))
