@@ -7,11 +7,16 @@ stream to completion from a checkpoint and returns the sink's contents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.plans import layers, trips
 from strata.plans.run import TripRun
+from strata.sources.ingest import path_partitions
 from strata.streaming import jobs
 
+# How far a trip's pickup may lie behind the latest one seen before.
+LATENESS = "62 days"
+
 
 def streaming_silver_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver from streamed Bronze rows with the exact outlier threshold fixed before the start.
@@ -49,8 +54,15 @@ def streaming_quality_counters(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def streaming_hourly_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Event-time hourly trip counts over streamed Silver rows; a watermark drops late trips."""
+    """Event-time hourly trip counts over streamed Silver rows; a watermark drops late trips.
+
+    Silver arrives in two waves, the files up to March and those after them, and the stream is started
+    after each. A file may hold trips of the month before, so trips count as late after ``LATENESS``.
+    """
     run = TripRun(spark, tables_dir)
-    silver = run.stored_silver
-    return jobs.hourly_window_stream(spark, run.store, run.store.location(trips.SILVER_TABLE), silver.schema,
-                                     f"{run.root}/stream/hourly_checkpoint")
+    path, checkpoint = f"{run.root}/stream/hourly_silver", f"{run.root}/stream/hourly_checkpoint"
+    early = path_partitions(F.col("source_file"))["month"] <= 3
+    for wave in (early, ~early):
+        run.silver.where(wave).write.mode("append").parquet(path)
+        counts = jobs.hourly_window_stream(spark, run.store, path, run.silver.schema, checkpoint, lateness=LATENESS)
+    return counts
