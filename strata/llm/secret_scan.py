@@ -380,11 +380,15 @@ def learn_secrets(docs: DataFrame, max_windows: int = MAX_WINDOWS) -> TagModel:
 
 
 def all_spans(text: str | None, model: TagModel) -> list[Span]:
-    """Secrets of fixed form in a text, and those that the model adds outside them."""
+    """Secrets of fixed form in a text, and those that the model adds.
+
+    An added span may hold a fixed one and go on where its pattern ends; only those inside a fixed one add
+    nothing and are left out.
+    """
     if not text:
         return []
     fixed = pattern_spans(text)
-    added = [s for s in model.spans(text) if not any(f[0] < s[1] and s[0] < f[1] for f in fixed)]
+    added = [s for s in model.spans(text) if not any(f[0] <= s[0] and s[1] <= f[1] for f in fixed)]
     return sorted(fixed + added, key=lambda s: s[0])
 
 

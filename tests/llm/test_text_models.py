@@ -194,3 +194,13 @@ def test_empty_tables(docs):
     none = docs.limit(0)
     assert packing.pack_documents(none).count() == lm_score.score_texts(none, F.lit(True)).count() == 0
     assert secret_scan.mask_secrets(none).count() == 0
+
+
+def test_a_secret_is_masked_beyond_the_end_of_its_pattern():
+    text = "password = abcdefghijkl!Zx9#Qr77 end"  # made up for this test
+
+    class Whole:
+        def spans(self, _):
+            return [(11, 32, "learned"), (11, 20, "learned")]
+
+    assert [text[a:b] for a, b, _ in secret_scan.all_spans(text, Whole())] == ["password = abcdefghijkl", "abcdefghijkl!Zx9#Qr77"]
