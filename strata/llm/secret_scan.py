@@ -100,13 +100,17 @@ def _slot(feature: str) -> int:
 
 
 @lru_cache(1 << 14)
-def _form_slots(form: str, length: int) -> tuple[list[int], list[int]]:
+def _form_slots(shape: str, length: int) -> tuple[list[int], list[int]]:
     """Features of a token's shape and length for itself, and of its shape for each place of ``BESIDE``."""
-    short = _REPEATED.sub(lambda m: m[0][0], form)
-    shape = short if len(short) <= 6 else short[:3] + "~" + str(min(len(short) // 8, 6))
     return [_slot(f"shape={shape}"), _slot(f"length={length}")], [_slot(f"{place}:shape={shape}") for place in BESIDE]
 
 
+def _shape(token: str) -> str:
+    """Kinds of characters in a token, a run as one; of a long shape its beginning and how often the kind changes."""
+    short = _REPEATED.sub(lambda m: m[0][0], token.translate(_FORM))
+    return short if len(short) <= 6 else short[:3] + "~" + str(min(len(short) // 8, 6))
+
+
 def _mixture(token: str) -> str:
     """How evenly the characters of a token are spread, and which kinds it holds."""
     held, n = set(token), len(token)
@@ -116,9 +120,8 @@ def _mixture(token: str) -> str:
 
 def token_features(token: str) -> list[int]:
     """Features that a token gives to itself (3), and then to the token for which it is at each place of ``BESIDE`` (2 each)."""
-    token = token[:4096]
-    own, beside = _form_slots(token[:200].translate(_FORM), min(len(token), 64) // 4)
-    word = token[:20].lower().encode()
+    own, beside = _form_slots(_shape(token), min(len(token), 64) // 4)
+    word = token.lower().encode()
     out = [*own, _slot(f"mixture={_mixture(token)}")]
     for start, shape in zip(_PLACES, beside, strict=True):
         out += (zlib.crc32(word, start) % N_FEATURES, shape)
@@ -337,17 +340,19 @@ def draw_windows(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Re
                 odds = SECRET_ODDS if any(own) else DIGIT_ODDS if _DIGIT.search(text, spans[first][0], spans[last - 1][1]) else 1
                 if chance / odds <= bound:
                     begin = max(first + BESIDE[0], 0)
-                    tokens = [text[a:min(b, a + 4096)] for a, b in spans[begin:last + BESIDE[-1]]]
-                    rows.append((chance / odds, key, first, odds, tokens, first - begin, own, shared))
+                    tokens = [text[a:b] for a, b in spans[begin:last + BESIDE[-1]]]
+                    rows.append((chance / odds, key, first, odds, own, tokens, first - begin, shared))
             if len(rows) > 2 * most:
                 rows.sort()
                 del rows[most:]
                 bound = rows[-1][0]
     rows.sort()
+    # features are small however long the tokens are
+    drawn = [(*r[:5], window_features(r[5], r[6], len(r[4]), r[7])) for r in rows[:most]]
     yield pa.RecordBatch.from_arrays(
-        [pa.array([r[k] for r in rows[:most]], kind) for k, kind in enumerate(
-            (pa.float64(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.string()), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32())))],
-        ["place", "key", "first", "odds", "tokens", "skip", "tags", "shared"])
+        [pa.array([r[k] for r in drawn], kind) for k, kind in enumerate(
+            (pa.float64(), pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.list_(pa.int32()))))],
+        ["place", "key", "first", "odds", "tags", "features"])
 
 
 def window_features(tokens: list[str], skip: int, n: int, shared: list[int]) -> list[list[int]]:
@@ -371,12 +376,11 @@ def learn_secrets(docs: DataFrame, max_windows: int = MAX_WINDOWS) -> TagModel:
         return fit_tags([])
     drawn = (rows.where(F.col("key") <= F.lit(last))
              .mapInArrow(lambda batches: draw_windows(batches, max_windows + 1), "place double, key long, first long, odds int, "
-                         "tokens array<string>, skip int, tags array<int>, shared array<int>")
+                         "tags array<int>, features array<array<int>>")
              .orderBy("place", "key", "first").limit(max_windows + 1).collect())
     # the first window left out tells how likely each of the others was to be drawn
     bound = drawn.pop()["place"] if len(drawn) > max_windows else math.inf
-    return fit_tags([Window(window_features(r["tokens"], r["skip"], len(r["tags"]), r["shared"]), r["tags"],
-                            max(1.0, 1 / (bound * r["odds"]))) for r in drawn])
+    return fit_tags([Window(r["features"], r["tags"], max(1.0, 1 / (bound * r["odds"]))) for r in drawn])
 
 
 def all_spans(text: str | None, model: TagModel) -> list[Span]:
