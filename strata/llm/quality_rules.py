@@ -134,7 +134,8 @@ def labelled_statistics(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_
     """
     chosen = (labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id")
               .agg((F.min("quality") == 0).alias("poor")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    # stored first, so that only labelled texts are measured
+    rows = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "labelled-texts")
     rows = rows.select("poor", (F.xxhash64("doc_id", F.lit("part")) % 3 != 0).alias("growing"),
                        text_statistics(F.col("text")).alias("s")).where(~fails_base(F.col("s")))
     return stored(rows.select("poor", "growing", *(f(F.col("s")).cast("double").alias(m) for m, f in MEASURES.items())),
