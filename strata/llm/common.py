@@ -50,6 +50,11 @@ def addressed(docs: DataFrame, name: str) -> DataFrame:
         return with_address(stored(docs, "rows"))
 
 
+def text_buckets(docs: DataFrame, size: int = 16 << 20) -> int:
+    """How many buckets give each the share of about ``size`` bytes of text, so that their number grows with the corpus."""
+    return 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // size
+
+
 def without(docs: DataFrame, name: str, dropped: DataFrame) -> DataFrame:
     """Rows of ``docs``, an addressed table, whose address is not in ``dropped`` (column ``name``)."""
     return docs.join(dropped.select(name), name, "left_anti").drop(name)

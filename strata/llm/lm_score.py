@@ -1,12 +1,13 @@
-"""Language-model scores from a weighted backoff automaton of word pairs.
+"""Language-model scores from a weighted backoff automaton of one to three words.
 
-States are the words that may come before; each has an arc for every word seen after it, and a
-failure arc to the root, whose arcs are single words. A text is scored in one pass from left to
-right: the current state either has an arc for the next word, or pays its failure arc and takes the
-root's. Weights are smoothed with a Dirichlet prior, so every state's chances sum to one.
+States are the root, the words and the word pairs seen in training. Each has an arc for every word seen
+after it, and a failure arc to the state that forgets its first word. A text is scored in one pass from
+left to right: while the current state has no arc for the next word, its failure arc is paid and followed;
+the arc then taken leads to the longest state that ends in that word. Weights are smoothed with a
+Dirichlet prior, so every state's chances sum to one.
 
 The automaton grows with the corpus, so no task holds all of it. Documents are taken in blocks of
-neighbours. A block asks for the counts of its own distinct words and pairs; the requests meet in
+neighbours. A block asks for the counts of its own distinct words, pairs and triples; the requests meet in
 buckets of hashes, which add up all blocks' training counts and answer with the totals; a block then
 holds the part of the automaton that its texts can reach.
 """
@@ -20,17 +21,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.common import addressed, documents, stored
+from strata.llm.common import addressed, documents, stored, text_buckets
 from strata.llm.textbytes import LOWER, mix, slices, span_hashes, word_spans
 
-# Neighbouring rows that form a block. A task holds one block's texts at a time.
+# Neighbouring rows that form a block. A block with more tokens than this asks, and is scored, in parts.
 BLOCK_ROWS = 1024
-# Weight of the root's chances against a state's own counts.
-PRIOR = 200.0
+PART_TOKENS = 500_000
+# Weight of the next shorter state's chances against a state's own counts, for states of one and two words.
+PRIORS = (500.0, 10.0)
 # The token that ends a text; it is also the state in which the next text starts.
 END = np.uint64(0x5851F42D4C957F2D)
-# Bytes of a pair's hash sent within a bucket; the bucket itself holds its leading bits.
-PAIR_BYTES = 5
+# Bytes of a pair's or triple's hash sent within a bucket; the bucket itself holds its leading bits.
+GRAM_BYTES = 5
+# Tokens that are Python objects at a time during the traversal.
+STRETCH = 1 << 16
 
 
 def tokens_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -44,10 +48,13 @@ def tokens_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return tokens, sizes + 1
 
 
-def pairs_of(tokens: np.ndarray) -> np.ndarray:
-    """A hash of each token together with the one before it; a text's first token follows an end."""
+def grams_of(tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of each token alone, with the one before it, and with the two before it; an end comes before each text."""
     before = np.r_[END, tokens[:-1]]
-    return mix(mix(before) + tokens)
+    earlier = np.r_[END, before[:-1]]
+    earlier[np.cumsum(sizes) - sizes] = END
+    pairs = mix(mix(before) + tokens)
+    return tokens, pairs, mix(mix(~earlier) + pairs)
 
 
 def _bucket_bounds(n_buckets: int) -> np.ndarray:
@@ -56,14 +63,14 @@ def _bucket_bounds(n_buckets: int) -> np.ndarray:
 
 
 def _packed(kind: int, hashes: np.ndarray) -> bytes:
-    return hashes.tobytes() if kind == 1 else hashes.view(np.uint8).reshape(-1, 8)[:, :PAIR_BYTES].tobytes()
+    return hashes.tobytes() if kind == 1 else hashes.view(np.uint8).reshape(-1, 8)[:, :GRAM_BYTES].tobytes()
 
 
 def _unpacked(kind: int, packed: bytes) -> np.ndarray:
     if kind == 1:
         return np.frombuffer(packed, np.uint64)
-    out = np.zeros((len(packed) // PAIR_BYTES, 8), np.uint8)
-    out[:, :PAIR_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, PAIR_BYTES)
+    out = np.zeros((len(packed) // GRAM_BYTES, 8), np.uint8)
+    out[:, :GRAM_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, GRAM_BYTES)
     return out.view(np.uint64).ravel()
 
 
@@ -93,23 +100,26 @@ def _requests(n_buckets: int):
             keys = np.stack([files, rows // BLOCK_ROWS], 1)
             cuts = np.r_[0, np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1, len(keys)]
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-                if key is not None and key != tuple(keys[a]):
+                if held and key != tuple(keys[a]):
                     yield answerable(key, held)
                     held = []
                 key = tuple(keys[a])
                 span = slice(places[a] - sizes[a], places[b - 1])
-                held.append((tokens[span], train[span], rows[a], rows[b - 1]))
+                held.append((tokens[span], train[span], sizes[a:b], rows[a], rows[b - 1]))
+                if sum(len(h[0]) for h in held) >= PART_TOKENS:
+                    yield answerable(key, held)
+                    held = []
         if held:
             yield answerable(key, held)
 
     def answerable(key: tuple, held: list) -> pa.RecordBatch:
-        tokens, train = (np.concatenate([h[k] for h in held]) for k in (0, 1))
+        tokens, train, sizes = (np.concatenate([h[k] for h in held]) for k in range(3))
         out = []
-        for kind, grams in ((1, tokens), (2, pairs_of(tokens))):
+        for kind, grams in enumerate(grams_of(tokens, sizes), 1):
             hashes, places = np.unique(grams, return_inverse=True)
             counts = np.bincount(places, train, len(hashes)).astype(np.int64)
             cuts = np.r_[0, np.searchsorted(hashes, bounds), len(hashes)]
-            out += [(*map(int, key), int(held[0][2]), int(held[-1][3]), i, kind, _packed(kind, hashes[a:b]), _smallest(counts[a:b]), b - a)
+            out += [(*map(int, key), int(held[0][3]), int(held[-1][4]), i, kind, _packed(kind, hashes[a:b]), _smallest(counts[a:b]), b - a)
                     for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
         names = [c.split()[0] for c in _REQUEST.split(", ")]
         kinds = [pa.int64()] * 4 + [pa.int32()] * 2 + [pa.binary()] * 2 + [pa.int32()]
@@ -134,7 +144,51 @@ def _answer(asked: pa.Table) -> pa.Table:
             .append_column("total", pa.array(once * totals.sum())))
 
 
-def _score(n_total: int, n_known: int, prior: float, doc_id: pa.DataType):
+def traverse(known: np.ndarray, arcs: list[np.ndarray], fails: list[np.ndarray], sizes: np.ndarray) -> list[float]:
+    """Log10 probability of each text: one pass that carries the state, told by its number of words.
+
+    For each token, ``known`` is the length of the longest sequence seen in training that ends there,
+    ``arcs`` are the weights of its arcs from states of 0, 1 and 2 words, and ``fails`` those of the
+    failure arcs of states of 1 and 2 words. A text starts in the state of the end token.
+    """
+    last = np.zeros(len(known), bool)
+    last[np.cumsum(sizes) - 1] = True
+    out, state, total = [], 1, 0.0
+    for at in range(0, len(known), STRETCH):
+        part = slice(at, at + STRETCH)
+        steps = (known[part].tolist(), last[part].tolist(), zip(*(a[part].tolist() for a in arcs), strict=True),
+                 zip(*(f[part].tolist() for f in fails), strict=True))
+        for longest, is_last, arc, fail in zip(*steps, strict=True):
+            while state and longest <= state:
+                state -= 1
+                total += fail[state]
+            total += arc[state]
+            state = min(longest, 2)
+            if is_last:
+                out.append(total)
+                state, total = 1, 0.0
+    return out
+
+
+def automaton(counts: list[np.ndarray], sizes: np.ndarray, n_total: int, n_known: int,
+              priors: tuple[float, float]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """What ``traverse`` needs, from the training counts of each token's single, pair and triple."""
+    single, pair, triple = counts
+    begins = np.cumsum(sizes) - sizes
+    chance = (single + 0.5) / (n_total + 0.5 * (n_known + 1))
+    known = np.where(triple > 0, 3, np.where(pair > 0, 2, single > 0))
+    known[begins] = np.minimum(known[begins], 2)
+    arcs, fails = [np.log10(chance)], []
+    for shorter, longer, prior in ((single, pair, priors[0]), (pair, triple, priors[1])):
+        left = np.r_[0, shorter[:-1]]  # how often training texts left the state before each token
+        left[begins] = single[-1]  # a text starts after an end, the token that all end in
+        chance = (longer + prior * chance) / (left + prior)
+        arcs.append(np.log10(chance))
+        fails.append(np.log10(prior / (left + prior)))
+    return known, arcs, fails
+
+
+def _score(n_total: int, n_known: int, priors: tuple[float, float], doc_id: pa.DataType):
     def score(docs: pa.Table, replies: pa.Table) -> pa.Table:
         docs = docs.sort_by("row").combine_chunks()
         rows = docs["row"].to_numpy()
@@ -146,37 +200,29 @@ def _score(n_total: int, n_known: int, prior: float, doc_id: pa.DataType):
             parts = [tokens_of(data, offsets) for _, data, offsets in slices(own.combine_chunks().to_batches())]
             tokens, sizes = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
             counts = []
-            for kind, grams in ((1, tokens), (2, pairs_of(tokens))):
+            for kind, grams in enumerate(grams_of(tokens, sizes), 1):
                 mine = piece.filter(pa.array(piece["kind"].to_numpy() == kind))
                 totals = np.concatenate([_counts(c.as_py(), n.as_py()) for c, n in zip(mine["counts"], mine["n"], strict=True)])
                 counts.append(totals[np.unique(grams, return_inverse=True)[1]])
-            single, pair = counts
-            root = (single + 0.5) / (n_total + 0.5 * (n_known + 1))
-            ends = np.cumsum(sizes)
-            # how often each token's state was left in training: the count of the token before it
-            n_ends = single[ends[-1] - 1]
-            state = np.r_[n_ends, single[:-1]]
-            weight = np.where(pair > 0, np.log10((pair + prior * root) / (state + prior)),  # an arc of the state
-                              np.log10(prior / (state + prior)) + np.log10(root))  # its failure arc, then the root's
-            begins = ends - sizes
+            known, arcs, fails = automaton(counts, sizes, n_total, n_known, priors)
+            begins = np.cumsum(sizes) - sizes
             out.append(pa.table({"doc_id": own["doc_id"].cast(doc_id), "train": own["train"], "n_tokens": sizes,
-                                 "n_known": np.add.reduceat((single > 0).astype(np.int64), begins),
-                                 "base_score": np.add.reduceat(np.log10(root), begins), "score": np.add.reduceat(weight, begins)}))
+                                 "n_known": np.add.reduceat((known > 0).astype(np.int64), begins),
+                                 "base_score": np.add.reduceat(arcs[0], begins), "score": traverse(known, arcs, fails, sizes)}))
         return pa.concat_tables(out)
     return score
 
 
-def score_texts(docs: DataFrame, train: F.Column, prior: float = PRIOR) -> DataFrame:
-    """Log10 probability of every row's text under word pairs learned from the rows where ``train`` holds.
+def score_texts(docs: DataFrame, train: F.Column, priors: tuple[float, float] = PRIORS) -> DataFrame:
+    """Log10 probability of every row's text under the automaton learned from the rows where ``train`` holds.
 
     Returns ``doc_id, train, n_tokens, n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (single words with half a count added) and ``score``. Null and empty texts consist
     of the end token alone. Every row is scored by itself, repeated rows too.
     """
-    spark = docs.sparkSession
     rows = addressed(docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train")), "at").select(
         F.col("at.file").alias("file"), F.col("at.row").alias("row"), "doc_id", "train", "text")
-    n_buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = text_buckets(docs)
     asked = rows.select("file", "row", "train", "text").mapInArrow(_requests(n_buckets), _REQUEST)
     replies = stored(asked.groupBy("bucket", "kind").applyInArrow(_answer, _REPLY), "counts")
     found = replies.agg(F.sum("known"), F.sum("total")).first()
@@ -186,7 +232,7 @@ def score_texts(docs: DataFrame, train: F.Column, prior: float = PRIOR) -> DataF
     arrow_kind = pa.string() if kind.simpleString() == "string" else pa.int64() if kind.simpleString() == "bigint" else pa.int32()
     scored = (rows.withColumn("block", F.floor(F.col("row") / BLOCK_ROWS)).groupBy("file", "block")
               .cogroup(replies.drop("known", "total").groupBy("file", "block"))
-              .applyInArrow(_score(n_total, n_known, prior, arrow_kind), schema))
+              .applyInArrow(_score(n_total, n_known, priors, arrow_kind), schema))
     return scored.withColumn("train_tokens", F.lit(n_total).cast("long"))
 
 
