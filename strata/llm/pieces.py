@@ -1,18 +1,22 @@
 """SentencePiece encoding and decoding of whole batches by a numpy Viterbi search.
 
-Words of equal length advance together: at every start, substrings of growing length are hashed and
+Texts are cut into words, and each distinct word is segmented once and remembered. Words of equal length advance together: at every start, substrings of growing length are hashed and
 looked up in the vocabulary's sorted hashes, and the best path and its backpointer are kept for every
 end. The vocabulary merges neighbours by priority, and the pieces it gives a word are the one path on
 which no two neighbours would have merged across their border first. So a step is open only between
-such neighbours, and the best path is the one that merging finds. Characters outside the
+such neighbours, and the best path is the one that merging finds. A long word has no others of its
+length beside it; there the substrings at all starts are looked up together. Characters outside the
 vocabulary become byte pieces, so decoding gives back the text.
 """
 
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +31,23 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 _SPACE = ord(SPACE)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+# Words of more characters are segmented one by one, this many starts at a time.
+LONG = 48
+STRETCH = 1 << 16
+
+
+def _neighbours(chars: np.ndarray) -> np.ndarray:
+    """Each character, from the second on, together with the one before it."""
+    return chars[:-1].astype(np.int64) << 32 | chars[1:]
 
 
 class Vocabulary:
-    """Pieces of a SentencePiece model: their sorted hashes, scores and bytes."""
+    """Pieces of a SentencePiece model: their sorted hashes, scores and bytes.
+
+    ``limit`` bounds the memory for words and their pieces, in bytes.
+    """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, limit: int = 150 << 20):
         model = SentencePieceProcessor(model_file=path)
         ids = range(model.get_piece_size())
         self.pieces = [bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i) else
@@ -59,6 +74,14 @@ class Vocabulary:
         # hashes of all pieces and, with id -1, of their beginnings
         self.hashes = np.array(sorted(known), np.uint64)
         self.ids = np.array([known[int(h)] for h in self.hashes])
+        self.longest = max(map(len, chars))
+        # neighbouring characters that some piece holds; a text can be cut between any others
+        self.joined = np.unique(np.concatenate([_neighbours(c) for c in chars]))
+        held = set(np.concatenate([c for c in chars if len(c) > 1]).tolist())
+        alone = re.escape("".join(chr(c) for c in range(128) if c not in held and c != 32))
+        self.words = re.compile(f" *[^ {alone}]+| +|[{alone}]")
+        self.limit, self.held = limit, 0
+        self.known: dict[str, bytes] = {}
         self._find_merges({model.id_to_piece(i): i for i in plain})
         self.lengths = np.array([len(p) for p in self.pieces])
         self.starts = np.cumsum(self.lengths) - self.lengths
@@ -139,26 +162,76 @@ class Vocabulary:
         order = np.lexsort((start, row))
         return row[order], start[order], found[order]
 
+    def segment_long(self, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ids of the pieces of one word: the same search, with only the choice of steps one by one."""
+        piece, length = (array("q", bytes(8 * (len(word) + 1))) for _ in range(2))
+        for first in range(0, len(word), STRETCH):
+            start = np.arange(max(first - self.longest, 0), min(first + STRETCH, len(word)))
+            h, size, steps = np.zeros(len(start), np.uint64), 0, []
+            while len(start):
+                h = h * _BASE + word[start + size]
+                size += 1
+                at = np.minimum(np.searchsorted(self.hashes, h), len(self.hashes) - 1)
+                begun = self.hashes[at] == h
+                hit = begun & (self.ids[at] >= 0)
+                steps.append((start[hit], start[hit] + size, self.ids[at[hit]]))
+                begun &= start + size < len(word)
+                start, h = start[begun], h[begun]
+            start, end, found = (np.concatenate(x) for x in zip(*steps, strict=True))
+            order = np.argsort(start, kind="stable")
+            start, end, found = start[order], end[order], found[order]
+            # steps that meet, and which of their pieces would have merged across the border
+            begins = np.searchsorted(start, end)
+            left, nth = ragged(np.searchsorted(start, end, "right") - begins)
+            pairs = np.unique(found[left] * len(self.pieces) + found[begins[left] + nth])
+            crossed = set(pairs[~self.parted(*np.divmod(pairs, len(self.pieces)))].tolist())
+            own = slice(np.searchsorted(start, first), None)
+            for a, b, i in zip(start[own].tolist(), end[own].tolist(), found[own].tolist(), strict=True):
+                if b - a > length[b] and not (a and piece[a] * len(self.pieces) + i in crossed):
+                    piece[b], length[b] = i, b - a
+        starts, ids, at = [], [], len(word)
+        while at:
+            ids.append(piece[at])
+            at -= length[at]
+            starts.append(at)
+        return np.array(starts[::-1]), np.array(ids[::-1])
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of every text; a leading blank is added, as the model expects. Empty texts have none."""
-        marked = [SPACE + t.replace(" ", SPACE) if t else "" for t in texts]
-        chars = np.frombuffer("".join(marked).encode("utf-32-le"), np.uint32)
+        split = [self.words.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
+        if self.held > self.limit:
+            self.known.clear()
+            self.held = 0
+        new = list(set(chain.from_iterable(split)).difference(self.known))
+        for word, ids in zip(new, self.encode_words(new), strict=True):
+            self.known[word] = ids.tobytes()
+            self.held += 150 + len(word) + 4 * len(ids)
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
+
+    def encode_words(self, words: list[str]) -> list[np.ndarray]:
+        """Piece ids of every word; blanks are part of words."""
+        chars = np.frombuffer("".join(words).replace(" ", SPACE).encode("utf-32-le"), np.uint32)
         if not len(chars):
-            return [np.zeros(0, np.int32) for _ in texts]
-        blank = chars == _SPACE
-        begins = np.flatnonzero(blank & ~np.r_[False, blank[:-1]])
-        first = np.cumsum([0, *map(len, marked)])
-        begins = np.union1d(begins, first[:-1][first[:-1] < len(chars)])
+            return []
+        first = np.cumsum([0, *map(len, words)])
+        pairs = _neighbours(chars)
+        begins = np.union1d(first[:-1], 1 + np.flatnonzero(
+            self.joined[np.minimum(np.searchsorted(self.joined, pairs), len(self.joined) - 1)] != pairs))
         sizes = np.diff(np.r_[begins, len(chars)])
         word, place, found = [], [], []
         for size in np.unique(sizes):
             own = np.flatnonzero(sizes == size)
-            words = chars[begins[own][:, None] + np.arange(size)]
+            if size > LONG:
+                for k in own:
+                    start, ids = self.segment_long(chars[begins[k]:begins[k] + size])
+                    word.append(np.full(len(ids), k)), place.append(start), found.append(ids)
+                continue
+            equal = chars[begins[own][:, None] + np.arange(size)]
             h = np.zeros(len(own), np.uint64)
             for k in range(size):
-                h = mix(h + words[:, k])
+                h = mix(h + equal[:, k])
             _, one, which = np.unique(h, return_index=True, return_inverse=True)
-            row, start, ids = self.segment(words[one])
+            row, start, ids = self.segment(equal[one])
             counts = np.bincount(row, minlength=len(one))
             heads = np.cumsum(counts) - counts
             user, nth = ragged(counts[which])

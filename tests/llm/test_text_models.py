@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 import os
 import random
-from collections import Counter
+import time
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -147,24 +148,49 @@ def test_scores_match_a_plain_automaton(docs):
     low = str.maketrans({c: c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"})
     texts = {i: [*corpus.words((t or "").translate(low)), None] for i, t, *_ in corpus.rows() if i is not None and i != 5}
     rows = docs.where("doc_id is not null and doc_id != 5")
-    single, pair = Counter(), Counter()
+    # arcs of every state: how often each token came next
+    arcs = defaultdict(Counter)
     for i, tokens in texts.items():
         if i % 3:
-            single.update(tokens)
-            pair.update(zip([None, *tokens], tokens, strict=False))
-    total = sum(single.values())
-    for r in lm_score.score_texts(rows, F.col("doc_id") % 3 != 0).collect():
-        base = score = 0.0
-        before = None
+            for k, token in enumerate(tokens):
+                before = (None, *tokens)[max(k - 1, 0):k + 1]
+                for n in range(len(before) + 1):
+                    arcs[tuple(before[len(before) - n:])][token] += 1
+    total, known = sum(arcs[()].values()), len(arcs[()])
+
+    def chance(state, token):
+        if not state:
+            return (arcs[()][token] + 0.5) / (total + 0.5 * (known + 1))
+        prior = lm_score.PRIORS[len(state) - 1]
+        return (arcs[state][token] + prior * chance(state[1:], token)) / (sum(arcs[state].values()) + prior)
+
+    scored = lm_score.score_texts(rows, F.col("doc_id") % 3 != 0).collect()
+    assert len(scored) == rows.count()
+    for r in scored:
+        score, state = 0.0, (None,)
         for token in texts[r.doc_id]:
-            root = (single[token] + 0.5) / (total + 0.5 * (len(single) + 1))
-            base += math.log10(root)
-            score += math.log10((pair[before, token] + lm_score.PRIOR * root) / (single[before] + lm_score.PRIOR))
-            before = token
-        assert (r.train_tokens, r.n_tokens) == (total, len(texts[r.doc_id]))
+            while state and not arcs[state][token]:
+                prior = lm_score.PRIORS[len(state) - 1]
+                score += math.log10(prior / (sum(arcs[state].values()) + prior))
+                state = state[1:]
+            score += math.log10(chance(state, token))
+            state = (*state, token)[-2:]
+            while state and not arcs[state]:
+                state = state[1:]
+        base = sum(math.log10(chance((), token)) for token in texts[r.doc_id])
+        assert (r.train_tokens, r.n_tokens, r.n_known) == (total, len(texts[r.doc_id]), sum(arcs[()][t] > 0 for t in texts[r.doc_id]))
         assert math.isclose(r.base_score, base, rel_tol=1e-9) and math.isclose(r.score, score, rel_tol=1e-9)
 
 
+def test_scores_do_not_depend_on_how_a_block_is_parted(docs, monkeypatch):
+    def scores():
+        return sorted((r.doc_id or -1, r.n_tokens, round(r.score, 6)) for r in lm_score.score_texts(docs, F.lit(True)).collect())
+    whole = scores()
+    monkeypatch.setattr(lm_score, "PART_TOKENS", 100)
+    monkeypatch.setattr(lm_score, "text_buckets", lambda _: 7)
+    assert scores() == whole
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)
     library = SentencePieceProcessor(model_file=path)
@@ -175,6 +201,22 @@ def test_pieces_equal_the_library_and_decode_to_the_text(docs):
     assert Counter(map(tuple, pieces.decode_ids(encoded, path).collect())) == texts
 
 
+def test_long_words_equal_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)
+    library, vocabulary = SentencePieceProcessor(model_file=path), pieces.Vocabulary(path)
+    rng = random.Random(1)
+    joined = "".join(rng.choice(corpus.WORDS) for _ in range(15_000))
+    texts = ["a" * 100_000, "a" * 77, joined, joined.lower()[:301], "\u4e2d\u6587\u5b57" * 7000, "=" * 5000 + " " * 3000 + "x", "ab" * 4000 + "\n" * 50 + "\t x", " ", "\n"]
+    for text in texts:
+        begun = time.perf_counter()
+        ids = vocabulary.encode([text])[0]
+        assert time.perf_counter() - begun < 5
+        assert ids.tolist() == library.encode(text)
+    # the bounded store of words starts anew without a change of results
+    vocabulary.limit = 10
+    assert [i.tolist() for i in vocabulary.encode(texts[1:4])] == library.encode(texts[1:4])
+
+
 def test_packing_places_every_token_once(docs):
     model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
     want = Counter()
