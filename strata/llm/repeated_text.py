@@ -3,12 +3,13 @@
 A byte goes if a string of ``LENGTH`` bytes over it also starts in a document with a smaller id. The work
 narrows in steps:
 
-1. Every such string holds an anchor, the shortest hash among its short substrings. Anchors that only
-   one text has rule out most of the corpus.
+1. Every such string has an anchor, the smallest hash of its short substrings. Anchors that only one
+   text has rule out most of the corpus.
 2. Each block of neighbouring documents sorts what is left into classes of equal strings: intervals of a
    suffix array are split by extending them to the left on the Burrows-Wheeler transform, one byte in
    each round, so common prefixes come out by increasing length, and the rounds stop at ``LENGTH``.
-3. Blocks ask, for each class, whether any other block has it in a document with a smaller id.
+3. Blocks ask, for each class, whether any other block has it in a document with a smaller id. Strings that
+   start side by side are sent as one stretch of text, to the bucket of their anchor.
 
 Copies of a whole text are settled by digest before, so a text with a million copies counts once.
 """
@@ -23,8 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.common import addressed, documents, stored
-from strata.llm.textbytes import mix, powers, slices
+from strata.llm.common import addressed, documents, stored, text_buckets
+from strata.llm.textbytes import mix, powers, ragged, slices
 
 LENGTH = 50
 ANCHOR = 24
@@ -55,22 +56,25 @@ def _slide(values: np.ndarray, size: int, pick) -> np.ndarray:
     return pick(values[:len(values) - (size - width)], values[size - width:]) if size > width else values
 
 
-def anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of a text's anchors: the smallest substring hash of every ``LENGTH`` bytes, ties too."""
+def string_anchors(text: np.ndarray) -> np.ndarray:
+    """The anchor of each string of ``LENGTH`` bytes of a text."""
     hashes = string_hashes(text, ANCHOR)
-    if len(hashes) < WINDOW:
-        return np.zeros(0, np.int64), hashes[:0]
-    least = _slide(hashes, WINDOW, np.minimum)
-    edge = np.zeros(WINDOW - 1, np.uint64)
-    places = np.flatnonzero(_slide(np.concatenate([edge, least, edge]), WINDOW, np.maximum) == hashes)
-    return places, hashes[places]
+    return _slide(hashes, WINDOW, np.minimum) if len(hashes) >= WINDOW else hashes[:0]
+
+
+def _heads(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    return np.r_[True, values[1:] != values[:-1]][:len(values)]
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
     """Starts of all rotations of ``text``, sorted by at least their first ``LENGTH`` bytes."""
-    rank, width = text.astype(np.int64), 1
+    rank, width = text.astype(np.uint64), 1
+    while width < 8:  # eight bytes fit a number as they are
+        rank, width = rank << np.uint64(8 * width) | np.roll(rank, -width), 2 * width
+    rank = np.unique(rank, return_inverse=True)[1]
     while width < LENGTH:
-        rank = np.unique(rank * (len(text) + 256) + np.roll(rank, -width), return_inverse=True)[1]
+        rank = np.unique(rank * len(text) + np.roll(rank, -width), return_inverse=True)[1]
         width *= 2
     return np.argsort(rank, kind="stable")
 
@@ -101,7 +105,7 @@ def string_classes(text: np.ndarray) -> np.ndarray:
 
 
 MANY = np.uint32(0)
-_ASK = "file long, block long, part long, bucket int, hashes binary, own binary"
+_ASK = "file long, block long, part long, bucket int, asked binary, sizes binary, own binary"
 _TOLD = "file long, block long, part long, bucket int, bits binary, n int"
 
 
@@ -126,34 +130,31 @@ def _packed(ids: np.ndarray) -> np.ndarray:
     return ids.astype("<u4") if len(ids) and ids.min() >= 0 and ids.max() < 1 << 32 else ids.astype("<i8")
 
 
-def _requests(hashes: np.ndarray, own: np.ndarray, n_buckets: int, key: tuple[int, int, int]) -> pa.RecordBatch:
-    """Sorted hashes and what the block has to say about them, one row for each bucket of hashes."""
-    bounds = np.array([(i << 64) // n_buckets for i in range(1, n_buckets)], np.uint64)
-    cuts = np.r_[0, np.searchsorted(hashes, bounds), len(hashes)]
-    rows = [(*key, i, hashes[a:b].tobytes(), own[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
-    columns = list(zip(*rows, strict=True)) or [()] * 6
-    kinds = [pa.int64()] * 3 + [pa.int32()] + [pa.binary()] * 2
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                                      ["file", "block", "part", "bucket", "hashes", "own"])
+def _bucket(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
+    """Which of equal shares of the 64-bit range each hash lies in."""
+    return np.searchsorted(np.array([(i << 64) // n_buckets for i in range(1, n_buckets)], np.uint64), hashes, "right")
+
 
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int64()] * 3 + [pa.int32()] + [pa.binary()] * 3
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows, strict=True)) or [()] * 7, kinds, strict=True)],
+                                      [c.split()[0] for c in _ASK.split(", ")])
 
-def _told(asked: pa.Table, answer) -> pa.Table:
+
+def _told(asked: pa.Table, hashes: list[np.ndarray], own: list[np.ndarray], answer) -> pa.Table:
     """Answer every request of a bucket with one bit for each of its hashes."""
-    hashes = [np.frombuffer(h.as_py(), np.uint64) for h in asked["hashes"]]
     sizes = np.array([len(h) for h in hashes])
-    own = np.concatenate([np.frombuffer(o.as_py(), "<u4" if len(o.as_py()) == 4 * n else "<i8").astype(np.int64)
-                          for o, n in zip(asked["own"], sizes, strict=True)])
-    bits = np.split(answer(np.concatenate(hashes), own), np.cumsum(sizes)[:-1])
-    return asked.drop_columns(["hashes", "own"]).append_column("bits", pa.array([np.packbits(b).tobytes() for b in bits], pa.binary())).append_column(
-        "n", pa.array(sizes, pa.int32()))
+    bits = np.split(answer(np.concatenate(hashes), np.concatenate(own)), np.cumsum(sizes)[:-1])
+    return asked.drop_columns(["asked", "sizes", "own"]).append_column(
+        "bits", pa.array([np.packbits(b).tobytes() for b in bits], pa.binary())).append_column("n", pa.array(sizes, pa.int32()))
 
 
 def _shared_anchors(asked: pa.Table) -> pa.Table:
-    """Which anchors are in more than one text."""
+    """Which anchors are in more than one text. Half of each hash is sent: a false hit costs work, not results."""
     def answer(hashes: np.ndarray, own: np.ndarray) -> np.ndarray:
         distinct, marks = merge_marks(hashes, own)
         return (marks == MANY)[np.searchsorted(distinct, hashes)]
-    return _told(asked, answer)
+    return _told(asked, *([np.frombuffer(v.as_py(), np.uint32) for v in asked[c]] for c in ("asked", "own")), answer)
 
 
 def _earlier_elsewhere(asked: pa.Table) -> pa.Table:
@@ -161,7 +162,14 @@ def _earlier_elsewhere(asked: pa.Table) -> pa.Table:
     def answer(hashes: np.ndarray, own: np.ndarray) -> np.ndarray:
         distinct, least, _ = _extremes(hashes, own)
         return least[np.searchsorted(distinct, hashes)] < own
-    return _told(asked, answer)
+    hashes, owners = [], []
+    for text, sizes, own in zip(asked["asked"], asked["sizes"], asked["own"], strict=True):
+        sizes, own = np.frombuffer(sizes.as_py(), "<u4").astype(np.int64), own.as_py()
+        stretch, nth = ragged(sizes)
+        widths = sizes + LENGTH - 1
+        hashes.append(string_hashes(np.frombuffer(text.as_py(), np.uint8), LENGTH)[(np.cumsum(widths) - widths)[stretch] + nth])
+        owners.append(np.frombuffer(own, "<u4" if len(own) == 4 * len(sizes) else "<i8").astype(np.int64)[stretch])
+    return _told(asked, hashes, owners, answer)
 
 
 def _bits(replies: pa.Table) -> np.ndarray:
@@ -177,7 +185,11 @@ def _ask_anchors(n_buckets: int):
     A block that Spark reads in two parts asks twice; ``part`` is the first row of each part.
     """
     def requests(key: tuple[int, int, int], held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        return _requests(*merge_marks(*(np.concatenate(h) for h in zip(*held, strict=True))), n_buckets, key)
+        hashes, marks = merge_marks(*(np.concatenate(h) for h in zip(*held, strict=True)))
+        cuts = np.searchsorted(_bucket(hashes, n_buckets), np.arange(n_buckets + 1))
+        short = hashes.astype(np.uint32)
+        return _batch([(*key, i, short[a:b].tobytes(), b"", marks[a:b].tobytes())
+                       for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, held = None, []
@@ -187,7 +199,8 @@ def _ask_anchors(n_buckets: int):
                     if held:
                         yield requests(key, held)
                     key, held = (file, row // BLOCK_ROWS, row), []
-                found = np.unique(anchors(data[a:b])[1])
+                found = string_anchors(data[a:b])
+                found = np.unique(found[_heads(found)])
                 mark = int.from_bytes(hashlib.blake2b(data[a:b].tobytes(), digest_size=4).digest(), "little") or 1
                 held.append((found, np.full(len(found), mark, np.uint32)))
         if held:
@@ -196,9 +209,12 @@ def _ask_anchors(n_buckets: int):
 
 
 class Block:
-    """The texts of a block and, of their shared parts, which strings of ``LENGTH`` bytes are equal."""
+    """The texts of a block and, of their shared parts, which strings of ``LENGTH`` bytes are equal.
+
+    ``classes_of`` gives equal strings of a text, and only those, the same value.
+    """
 
-    def __init__(self, docs: pa.Table, replies: pa.Table):
+    def __init__(self, docs: pa.Table, replies: pa.Table, n_buckets: int, classes_of):
         docs = docs.sort_by("row").combine_chunks()
         self.docs, rows = docs, docs["row"].to_numpy()
         self.texts = [np.frombuffer((t.as_py() or "").encode(), np.uint8) for t in docs["text"]]
@@ -208,38 +224,52 @@ class Block:
         copies = dict(zip(parts[kinds == 0], replies["first_id"].to_numpy()[kinds == 0], strict=True))
         self.is_copy = np.array([copies.get(r, i) < i for r, i in zip(rows, ids, strict=True)], bool)
         firsts = np.unique(parts[kinds == 1])
-        pieces, self.starts, owners = [], [], []
+        pieces, starts, owners, keys = [], [], [], [np.zeros(0, np.uint64)]
         for first, end in zip(firsts, [*firsts[1:], np.iinfo(np.int64).max], strict=True):
             own = range(*np.searchsorted(rows, [first, end]))
-            found = [anchors(self.texts[i]) for i in own]
-            distinct = np.unique(np.concatenate([f[1] for f in found]))
+            found = [string_anchors(self.texts[i]) for i in own]
+            heads = [_heads(f) for f in found]
+            distinct = np.unique(np.concatenate([f[h] for f, h in zip(found, heads, strict=True)]))
             shared = _bits(replies.filter(pa.array((kinds == 1) & (parts == first))))
-            for i, (places, hashes) in zip(own, found, strict=True):
-                live = places[shared[np.searchsorted(distinct, hashes)]] if len(hashes) and not self.is_copy[i] else places[:0]
-                begins, ends = np.maximum(live - WINDOW + 1, 0), np.minimum(live + LENGTH, len(self.texts[i]))
-                cuts = np.flatnonzero(begins[1:] > ends[:-1]) + 1
-                for a, b in zip(begins[np.r_[0, cuts]], ends[np.r_[cuts - 1, len(ends) - 1]], strict=True) if len(live) else ():
-                    pieces.append(self.texts[i][a:b])
-                    self.starts.append(a)
+            for i, anchor, head in zip(own, found, heads, strict=True):
+                if self.is_copy[i] or not len(anchor):
+                    continue
+                live = shared[np.searchsorted(distinct, anchor[head])][np.cumsum(head) - 1]
+                for a, b in np.flatnonzero(np.diff(np.r_[False, live, False])).reshape(-1, 2):
+                    pieces.append(self.texts[i][a:b + LENGTH - 1])
+                    starts.append(a)
                     owners.append(i)
+                    keys.append(anchor[a:b])
         self.ids, sizes = ids, np.array([len(p) for p in pieces], np.int64)
         text = np.concatenate([np.zeros(0, np.uint8), *pieces])
         piece = np.repeat(np.arange(len(pieces)), sizes)
         place = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         whole = np.flatnonzero(place + LENGTH <= np.repeat(sizes, sizes))
         self.owner = np.array(owners, np.int64)[piece[whole]]
-        self.place = np.array(self.starts, np.int64)[piece[whole]] + place[whole]
-        classes = string_classes(text)[whole] if len(text) else whole
+        self.place = np.array(starts, np.int64)[piece[whole]] + place[whole]
+        classes = classes_of(text)[whole] if len(text) else whole
         _, one, self.classes = np.unique(classes, return_index=True, return_inverse=True)
         self.least = _extremes(self.classes, ids[self.owner])[1]
-        hashes = string_hashes(text, LENGTH)[whole[one]]
-        self.by_hash = np.argsort(hashes)
-        self.hashes = hashes[self.by_hash]
+        # one string of each class asks for it, in the order of buckets and then of the text
+        bucket = _bucket(np.concatenate(keys)[one], n_buckets)
+        self.asking = np.lexsort((one, bucket))
+        self.text, self.at, self.bucket = text, whole[one[self.asking]], bucket[self.asking]
+
+    def requests(self, key: tuple[int, int, int]) -> pa.RecordBatch:
+        """Stretches of text whose strings ask, with the smallest id that this block has for them."""
+        own = self.least[self.asking]
+        first = np.flatnonzero(_heads(self.at - np.arange(len(self.at))) | _heads(own) | _heads(self.bucket))
+        sizes = np.diff(np.r_[first, len(self.at)])
+        stretch, nth = ragged(sizes + LENGTH - 1)
+        sent, ends = self.text[self.at[first][stretch] + nth], np.r_[0, np.cumsum(sizes + LENGTH - 1)]
+        cuts = np.flatnonzero(np.r_[_heads(self.bucket[first]), True])
+        return _batch([(*key, int(self.bucket[first[a]]), sent[ends[a]:ends[b]].tobytes(), sizes[a:b].astype("<u4").tobytes(),
+                        _packed(own[first[a:b]]).tobytes()) for a, b in zip(cuts[:-1], cuts[1:], strict=True)])
 
     def removed(self, earlier: np.ndarray) -> Iterator[np.ndarray]:
-        """For each text, which bytes go; ``earlier`` tells, by sorted hash, which classes start earlier elsewhere."""
-        elsewhere = np.empty(len(self.hashes), bool)
-        elsewhere[self.by_hash] = earlier
+        """For each text, which bytes go; ``earlier`` tells, in the order of asking, which classes start earlier elsewhere."""
+        elsewhere = np.empty(len(self.asking), bool)
+        elsewhere[self.asking] = earlier
         gone = (self.ids[self.owner] > self.least[self.classes]) | elsewhere[self.classes]
         cuts = np.searchsorted(self.owner, np.arange(len(self.texts) + 1))  # strings lie in the order of their texts
         for i, text in enumerate(self.texts):
@@ -259,7 +289,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     One row per input row: ``doc_id, n_bytes, n_removed, n_spans, kept`` (the remaining bytes). Equal ids
     do not count against each other, a null id counts as the largest, a null text as empty.
     """
-    n_buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = text_buckets(docs)
     rows = addressed(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "at").select(
         F.col("at.file").alias("file"), F.col("at.row").alias("row"), "doc_id", "text")
     block = F.floor(F.col("row") / BLOCK_ROWS).alias("block")
@@ -274,13 +304,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return stored(told.select("file", "block", "part", "bucket", "bits", "n", F.lit(kind).alias("kind"), F.lit(None).cast("long").alias("first_id")), "replies")
 
     def ask_strings(docs: pa.Table, replies: pa.Table) -> pa.Table:
-        own = Block(docs, replies)
         key = docs["file"][0].as_py(), docs["row"][0].as_py() // BLOCK_ROWS, 0
-        return pa.Table.from_batches([_requests(own.hashes, _packed(own.least[own.by_hash]), n_buckets, key)])
+        return pa.Table.from_batches([Block(docs, replies, n_buckets, string_classes).requests(key)])
 
     def cut(docs: pa.Table, replies: pa.Table) -> pa.Table:
         last = pa.array(replies["kind"].to_numpy() == 2)
-        own = Block(docs, replies)
+        own = Block(docs, replies, n_buckets, lambda text: string_hashes(text, LENGTH))  # the classes found before, without sorting suffixes
         out = []
         for text, gone in zip(own.texts, own.removed(_bits(replies.filter(last))), strict=True):
             out.append((len(text), int(gone.sum()), int((gone & ~np.r_[False, gone[:-1]]).sum()) if len(gone) else 0, text[~gone].tobytes()))

@@ -10,6 +10,7 @@ import pytest
 from strata.llm.components import components
 from strata.llm.exact_dedup import drop_exact_duplicates, exact_groups
 from strata.llm.near_dedup import drop_near_duplicates, near_groups, signature
+from strata.llm import repeated_text
 from strata.llm.repeated_text import LENGTH, NO_ID, remove_repeats, string_classes
 from tests.llm import corpus
 
@@ -110,7 +111,9 @@ def test_string_classes_are_the_equal_strings_of_a_ring():
     assert len(found) == len({ring[i:i + LENGTH] for i in range(len(text))})
 
 
-def test_repeated_passages_match_a_search_for_every_string(docs):
+@pytest.mark.parametrize("n_buckets", [1, 7])
+def test_repeated_passages_match_a_search_for_every_string(docs, monkeypatch, n_buckets):
+    monkeypatch.setattr(repeated_text, "text_buckets", lambda _: n_buckets)
     texts = [(NO_ID if i is None else i, (t or "").encode()) for i, t, *_ in corpus.rows()]
     first: dict[bytes, int] = {}
     for i, text in texts:
