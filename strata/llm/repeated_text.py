@@ -31,6 +31,8 @@ LENGTH = 50
 ANCHOR = 24
 WINDOW = LENGTH - ANCHOR + 1
 BLOCK_ROWS = 1024
+# Bytes of a block whose suffixes are sorted at a time. What repeats across such runs is found as it is across blocks.
+RUN_BYTES = 1 << 18
 # Rows without an id count as the last documents.
 NO_ID = (1 << 63) - 1
 
@@ -87,12 +89,12 @@ def string_classes(text: np.ndarray) -> np.ndarray:
     """
     order = suffix_order(text)
     before = text[order - 1]  # the Burrows-Wheeler transform
-    came_from = np.argsort(before, kind="stable")  # row j is row came_from[j] extended to the left
+    came_from = np.argsort(before, kind="stable").astype(np.int32)  # row j is row came_from[j] extended to the left
     first = before[came_from]
     common = np.full(len(text), -1, np.int16)
     common[np.flatnonzero(np.r_[True, first[1:] != first[:-1]])] = 0
     for length in range(1, LENGTH):
-        interval = np.cumsum(common >= 0)
+        interval = np.cumsum(common >= 0, dtype=np.int32)
         unknown = np.flatnonzero(common < 0)
         if not len(unknown):
             break
@@ -235,11 +237,13 @@ class Block:
                 if self.is_copy[i] or not len(anchor):
                     continue
                 live = shared[np.searchsorted(distinct, anchor[head])][np.cumsum(head) - 1]
-                for a, b in np.flatnonzero(np.diff(np.r_[False, live, False])).reshape(-1, 2):
-                    pieces.append(self.texts[i][a:b + LENGTH - 1])
-                    starts.append(a)
-                    owners.append(i)
-                    keys.append(anchor[a:b])
+                for begin, end in np.flatnonzero(np.diff(np.r_[False, live, False])).reshape(-1, 2):
+                    for a in range(begin, end, RUN_BYTES):
+                        b = min(a + RUN_BYTES, end)
+                        pieces.append(self.texts[i][a:b + LENGTH - 1])
+                        starts.append(a)
+                        owners.append(i)
+                        keys.append(anchor[a:b])
         self.ids, sizes = ids, np.array([len(p) for p in pieces], np.int64)
         text = np.concatenate([np.zeros(0, np.uint8), *pieces])
         piece = np.repeat(np.arange(len(pieces)), sizes)
@@ -247,8 +251,16 @@ class Block:
         whole = np.flatnonzero(place + LENGTH <= np.repeat(sizes, sizes))
         self.owner = np.array(owners, np.int64)[piece[whole]]
         self.place = np.array(starts, np.int64)[piece[whole]] + place[whole]
-        classes = classes_of(text)[whole] if len(text) else whole
-        _, one, self.classes = np.unique(classes, return_index=True, return_inverse=True)
+        ends, one, self.classes = np.cumsum(sizes), [whole[:0]], [whole[:0]]
+        run = np.flatnonzero(_heads(ends // RUN_BYTES))
+        n_classes = 0
+        for a, b in zip(ends[run] - sizes[run], [*(ends[run] - sizes[run])[1:], len(text)], strict=True):
+            first, last = np.searchsorted(whole, [a, b])
+            _, places, classes = np.unique(classes_of(text[a:b])[whole[first:last] - a], return_index=True, return_inverse=True)
+            one.append(places + first)
+            self.classes.append(classes + n_classes)
+            n_classes += len(places)
+        one, self.classes = np.concatenate(one), np.concatenate(self.classes)
         self.least = _extremes(self.classes, ids[self.owner])[1]
         # one string of each class asks for it, in the order of buckets and then of the text
         bucket = _bucket(np.concatenate(keys)[one], n_buckets)

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from strata.llm import repeated_text
 from strata.llm.components import components
 from strata.llm.exact_dedup import drop_exact_duplicates, exact_groups
 from strata.llm.near_dedup import drop_near_duplicates, near_groups, signature
-from strata.llm import repeated_text
 from strata.llm.repeated_text import LENGTH, NO_ID, remove_repeats, string_classes
 from tests.llm import corpus
 
@@ -111,6 +112,22 @@ def test_string_classes_are_the_equal_strings_of_a_ring():
     assert len(found) == len({ring[i:i + LENGTH] for i in range(len(text))})
 
 
+def test_long_texts_are_sorted_in_runs(monkeypatch):
+    text = (corpus.prose(100, 1) + " ") * 3
+    docs = pa.table({"file": [1, 1], "row": [0, 1], "doc_id": [7, 8], "text": [text, text[300:]]})
+    anchors = [np.unique(repeated_text.string_anchors(np.frombuffer(t.encode(), np.uint8))) for t in docs["text"].to_pylist()]
+    n = len(np.union1d(*anchors))
+    replies = pa.table({"kind": [1], "part": [0], "first_id": pa.array([None], pa.int64()), "bucket": [0],
+                        "bits": [np.packbits(np.ones(n, bool)).tobytes()], "n": [n]})
+    asked = []
+    for size in (1 << 19, 200):
+        monkeypatch.setattr(repeated_text, "RUN_BYTES", size)
+        first, second = (repeated_text.Block(docs, replies, 3, f) for f in (string_classes, lambda t: repeated_text.string_hashes(t, LENGTH)))
+        assert first.requests((1, 0, 0)) == second.requests((1, 0, 0))
+        asked.append(len(first.asking))
+    assert asked[0] == len({t[i:i + LENGTH] for t in (text.encode(), text[300:].encode()) for i in range(len(t) - LENGTH + 1)}) < asked[1]
+
+
 @pytest.mark.parametrize("n_buckets", [1, 7])
 def test_repeated_passages_match_a_search_for_every_string(docs, monkeypatch, n_buckets):
     monkeypatch.setattr(repeated_text, "text_buckets", lambda _: n_buckets)
