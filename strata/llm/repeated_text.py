@@ -33,6 +33,8 @@ WINDOW = LENGTH - ANCHOR + 1
 BLOCK_ROWS = 1024
 # Bytes of a block whose suffixes are sorted at a time. What repeats across such runs is found as it is across blocks.
 RUN_BYTES = 1 << 18
+# Bytes of text for each bucket that answers; a task holds one bucket at a time.
+BUCKET_BYTES = 4 << 20
 # Rows without an id count as the last documents.
 NO_ID = (1 << 63) - 1
 
@@ -301,7 +303,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     One row per input row: ``doc_id, n_bytes, n_removed, n_spans, kept`` (the remaining bytes). Equal ids
     do not count against each other, a null id counts as the largest, a null text as empty.
     """
-    n_buckets = text_buckets(docs)
+    n_buckets = text_buckets(docs, BUCKET_BYTES)
     rows = addressed(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), "at").select(
         F.col("at.file").alias("file"), F.col("at.row").alias("row"), "doc_id", "text")
     block = F.floor(F.col("row") / BLOCK_ROWS).alias("block")

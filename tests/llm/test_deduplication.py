@@ -130,7 +130,7 @@ def test_long_texts_are_sorted_in_runs(monkeypatch):
 
 @pytest.mark.parametrize("n_buckets", [1, 7])
 def test_repeated_passages_match_a_search_for_every_string(docs, monkeypatch, n_buckets):
-    monkeypatch.setattr(repeated_text, "text_buckets", lambda _: n_buckets)
+    monkeypatch.setattr(repeated_text, "text_buckets", lambda *_: n_buckets)
     texts = [(NO_ID if i is None else i, (t or "").encode()) for i, t, *_ in corpus.rows()]
     first: dict[bytes, int] = {}
     for i, text in texts:
