@@ -12,7 +12,7 @@ from strata.llm import repeated_text
 from strata.llm.components import components
 from strata.llm.exact_dedup import drop_exact_duplicates, exact_groups
 from strata.llm.near_dedup import drop_near_duplicates, near_groups, signature
-from strata.llm.repeated_text import LENGTH, NO_ID, remove_repeats, string_classes
+from strata.llm.repeated_text import LENGTH, NO_ID, first_places, remove_repeats, string_classes
 from tests.llm import corpus
 
 
@@ -106,26 +106,42 @@ def test_string_classes_are_the_equal_strings_of_a_ring():
     text = np.r_[part, rng.integers(0, 3, 70, np.uint8), part, np.zeros(130, np.uint8)]
     ring = np.r_[text, text].tobytes()
     found = defaultdict(set)
-    for place, number in enumerate(string_classes(text)):
+    for place, number in zip(*string_classes(text), strict=True):
         found[number].add(ring[place:place + LENGTH])
     assert all(len(s) == 1 for s in found.values())
     assert len(found) == len({ring[i:i + LENGTH] for i in range(len(text))})
+    places = np.arange(5, len(text), 2)
+    first = {}
+    assert list(first_places(text, places)) == [first.setdefault(ring[p:p + LENGTH], p) for p in places]
 
 
 def test_long_texts_are_sorted_in_runs(monkeypatch):
     text = (corpus.prose(100, 1) + " ") * 3
     docs = pa.table({"file": [1, 1], "row": [0, 1], "doc_id": [7, 8], "text": [text, text[300:]]})
-    anchors = [np.unique(repeated_text.string_anchors(np.frombuffer(t.encode(), np.uint8))) for t in docs["text"].to_pylist()]
-    n = len(np.union1d(*anchors))
-    replies = pa.table({"kind": [1], "part": [0], "first_id": pa.array([None], pa.int64()), "bucket": [0],
-                        "bits": [np.packbits(np.ones(n, bool)).tobytes()], "n": [n]})
-    asked = []
+    anchors = np.concatenate([repeated_text.string_anchors(np.frombuffer(t.encode(), np.uint8)) for t in docs["text"].to_pylist()])
+    known = pa.table({name: pa.array([], kind) for name, kind in (("kind", pa.int32()), ("bucket", pa.int64()), ("n", pa.int64()))})
+    strings = [[t[i:i + LENGTH] for i in range(len(t) - LENGTH + 1)] for t in (text.encode(), text[300:].encode())]
+    n_asked = []
     for size in (1 << 19, 200):
         monkeypatch.setattr(repeated_text, "RUN_BYTES", size)
-        first, second = (repeated_text.Block(docs, replies, 3, f) for f in (string_classes, lambda t: repeated_text.string_hashes(t, LENGTH)))
-        assert first.requests((1, 0, 0)) == second.requests((1, 0, 0))
-        asked.append(len(first.asking))
-    assert asked[0] == len({t[i:i + LENGTH] for t in (text.encode(), text[300:].encode()) for i in range(len(t) - LENGTH + 1)}) < asked[1]
+        block = repeated_text.Block(docs, known)
+        rows = block.requests((1, 0), anchors.astype(np.uint32), 3).to_pylist()
+        asked = [s for r in rows[1:] for s in _asked(r["asked"], np.frombuffer(r["sizes"], "<u4"))]
+        assert set(asked) == {s for t in strings for s in t}
+        n_asked.append(len(asked))
+        # the first text has what it asks for nowhere earlier, the second all of it: runs of the block tell each other
+        earlier = np.array([s in strings[0] for s in asked]) & np.concatenate(
+            [np.repeat(np.frombuffer(r["own"], "<u4") == 8, np.frombuffer(r["sizes"], "<u4")) for r in rows[1:]])
+        gone = block.removed((rows[0]["asked"], rows[0]["sizes"], rows[0]["own"]), earlier)
+        assert not gone[:len(text.encode())].any() and gone[len(text.encode()):].all()
+    assert n_asked[0] == len({s for t in strings for s in t}) < n_asked[1]
+
+
+def _asked(text, sizes):
+    at = 0
+    for n in sizes:
+        yield from (text[i:i + LENGTH] for i in range(at, at + n))
+        at += n + LENGTH - 1
 
 
 @pytest.mark.parametrize("n_buckets", [1, 7])
