@@ -75,7 +75,7 @@ def string_anchors(text: np.ndarray) -> np.ndarray:
     sums = words[:n] * WEIGHTS[0]
     for at, weight in zip(range(8, ANCHOR, 8), WEIGHTS[1:], strict=True):
         sums += words[at:at + n] * weight
-    return _slide(mix(sums), WINDOW, np.minimum)
+    return _slide(mix(sums), WINDOW, np.minimum) * WEIGHTS[0]  # smallest hashes lie close together; this spreads them over all buckets
 
 
 def _heads(values: np.ndarray) -> np.ndarray:
