@@ -34,8 +34,8 @@ WINDOW = LENGTH - ANCHOR + 1
 BLOCK_ROWS = 1024
 # Odd factors of the eight-byte words of such a substring.
 WEIGHTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
-# Bytes of a block whose suffixes are sorted at a time. What repeats across such runs is found as it is across blocks.
-RUN_BYTES = 1 << 18
+# Bytes of a block whose suffixes are sorted at a time: few enough for a core's cache. What repeats across such runs is found as it is across blocks.
+RUN_BYTES = 1 << 15
 # Bytes of text for each bucket that answers; a task holds one bucket at a time.
 BUCKET_BYTES = 4 << 20
 # Rows without an id count as the last documents.
@@ -253,10 +253,10 @@ class Block:
         for i in by_id[~self.is_copy[by_id]]:
             own = string_anchors(self.data[self.offsets[i]:self.offsets[i + 1]])
             heads = np.flatnonzero(_heads(own))
-            live = known[own[heads] & np.uint64(mask)]
+            live, bucket = known[own[heads] & np.uint64(mask)], _bucket(own, n_buckets)
             for begin, end in np.r_[heads, len(own)][np.flatnonzero(np.diff(np.r_[False, live, False])).reshape(-1, 2)]:
                 for a in range(begin, end, RUN_BYTES):
-                    yield i, a, _bucket(own[a:min(a + RUN_BYTES, end)], n_buckets)
+                    yield i, a, bucket[a:min(a + RUN_BYTES, end)]
 
     def requests(self, key: tuple[int, int], anchors: np.ndarray, n_buckets: int) -> pa.RecordBatch:
         """Stretches of text whose strings ask, with the smallest id that this block has for them, and the layout.
