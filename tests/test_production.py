@@ -62,6 +62,15 @@ def test_runs_finish_what_a_stopped_one_began_and_repeat_nothing(spark, raw_fold
     assert sorted(map(repr, store.read(trips.SILVER_TABLE, columns=same).collect())) == sorted(map(repr, whole.select(same).collect()))
 
 
+def test_a_run_started_under_spark_submit_gets_a_jvm_of_its_own(spark, raw_folder, monkeypatch):
+    java = spark.sparkContext._gateway.gateway_parameters  # what spark-submit puts into the environment
+    monkeypatch.setenv("PYSPARK_GATEWAY_PORT", str(java.port))
+    monkeypatch.setenv("PYSPARK_GATEWAY_SECRET", java.auth_token)
+    root = work_root(spark)
+    production.run_in_new_process(spark, root, raw_folder, f"{root}/landing", 2023, 3)
+    assert [tuple(r) for r in TableStore(spark, root).read(production.HISTORY_TABLE).collect()] == [(1, 2023, 3, 1, 100, 100, 100, 1)]
+
+
 def test_a_failing_month_keeps_its_old_gold_row(spark):
     store = TableStore(spark, work_root(spark))
     kept = layers.kept_rows(_trips(spark, 1, 200).unionByName(_trips(spark, 2, 100)))
