@@ -21,8 +21,7 @@ def refresh_all_layers(spark: SparkSession, store: TableStore, raw_folder: str,
     """Run every stage from the raw folder; return the stored Gold monthly table."""
     loads.land_raw_folder(spark, store, raw_folder, landing_root)
     bronze = loads.ingest_landed(spark, store, landing_root, run_ts)
-    silver = store.write(layers.silver(bronze, run_ts), trips.SILVER_TABLE, partition_by=["pickup_date"],
-                         rebalance=True)
+    silver = store.write(layers.silver(bronze, run_ts), trips.SILVER_TABLE, partition_by=["pickup_date"])
     monthly = store.write(layers.gold_monthly(silver, run_ts), trips.GOLD_MONTHLY_TABLE)
     store.write(layers.gold_hourly(silver, run_ts), trips.GOLD_HOURLY_TABLE)
     store.write(scorecard(bronze, silver), SCORECARD_TABLE)

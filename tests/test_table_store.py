@@ -103,3 +103,10 @@ def test_smoothed_modes_follow_the_group_and_lean_on_wider_ones(spark):
     counts = [(1, 8, 1.0, 900), (1, 9, 3.0, 400), (1, 9, 1.0, 100), (2, 8, 2.0, 500), (2, 9, 1.0, 1), (2, 7, None, 5)]
     got = smoothed_mode(spark.createDataFrame(counts, "vendor int, hour int, n double, support long"), ["vendor", "hour"], "n")
     assert {(r.vendor, r.hour): r.n for r in got.collect()} == {(1, 8): 1.0, (1, 9): 3.0, (2, 8): 2.0, (2, 9): 2.0, (2, 7): 2.0}
+
+
+def test_a_partitioned_write_does_not_follow_the_scan_tasks(spark):
+    store = TableStore(spark, work_root(spark))
+    rows = spark.range(0, 4000, 1, 40).withColumn("month", F.col("id") % 3)
+    stored = store.write(rows, "bronze.trips", partition_by=["month"])
+    assert stored.count() == 4000 and len(stored.inputFiles()) < 40
