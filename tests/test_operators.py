@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators import dedup
 from strata.operators.dedup import repeat_report
 from strata.operators.ledger import ledger_status
 from strata.operators.models import fit_linear_two, fixed_histogram, sigma_clip
@@ -102,3 +103,12 @@ def test_ledger_status_latest_line_and_ties(spark):
                                      "row_count bigint, logged_at timestamp")
     got = {r.source_file: (r.latest_status, r.runs, r.loaded_rows) for r in ledger_status(df).collect()}
     assert got == {"f": ("succeeded", 1, 10), "g": ("failed", 1, None)}
+
+
+def test_repeats_are_first_aggregated_in_even_tasks(spark):
+    rows = spark.range(0, 300, 1, 3).select((F.col("id") % 7).alias("trip"), F.when(F.col("id") % 2 == 0, "a").otherwise("b").alias("file"))
+    once, report = dedup.drop_repeats(rows, ["trip"]), dedup.repeat_report(rows, ["trip"], "file")
+    assert once.count() == 7 and sorted(map(tuple, report.collect())) == [("a", 150, 7, 143, 7), ("b", 150, 7, 143, 7)]
+    for result in (once, report):
+        plan = result._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.rindex("Aggregate") < plan.index("RebalancePartitions")
