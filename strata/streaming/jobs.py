@@ -18,7 +18,7 @@ from strata.functions.columns import count_true, month_start, round_half_away, w
 from strata.operators.rules import all_rules_pass
 from strata.plans import layers, loads, trips
 from strata.sources.footers import read_footers, validate_footers
-from strata.sources.tables import TableStore, run_timestamp
+from strata.sources.tables import TableStore, run_timestamp, spread
 
 
 # Fixed schema of Spark's binary file source; only the path is selected, so no body is read.
@@ -87,7 +87,7 @@ def clean_stream(spark: SparkSession, bronze_path: str, silver_path: str, checkp
     kept = layers.kept_rows(bronze)
     silver = (kept.withColumns(trips.quality_flags(t)).withColumn("updated_at", F.current_timestamp())
               .select(*trips.SILVER_COLUMNS))
-    query = (silver.writeStream.format("parquet").option("path", silver_path)
+    query = (spread(silver, ["pickup_date"]).writeStream.format("parquet").option("path", silver_path)
              .option("checkpointLocation", checkpoint).partitionBy("pickup_date")
              .trigger(availableNow=True).start())
     _run(query)
