@@ -7,8 +7,8 @@ shifts of one shingle lie side by side in memory, a signature is the minimum ove
 Texts with equal shingle sets are one node from the start, so copies cost one signature. Nodes that
 agree on a whole band meet in a bucket. Each node is first compared with one leader, which settles most
 groups whatever their size. Only nodes of a bucket that no chain of links ties together are then compared
-with each other: pair by pair in small buckets, in blocks and by longer signatures in large ones. Links are
-confirmed on the full shingle sets.
+with each other: pair by pair in small buckets, in blocks in large ones. Links are confirmed on the full shingle
+sets.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.common import addressed, documents, fresh_name, stored, without
@@ -42,6 +42,8 @@ SMALL_BUCKET = 12
 LONG, LEAST_LONG = 512, 336
 # Nodes of a large bucket that are compared with as many others at a time.
 BLOCK = 1024
+# Shingles of a block's full sets, about: 8 MB.
+BLOCK_SHINGLES = 1 << 20
 
 
 @lru_cache(1)
@@ -138,10 +140,6 @@ def _links(pairs: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
     sketch = nodes.select("node", "sketch")
     likely = stored(pairs.join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b")
                     .mapInArrow(_agreeing, "a binary, b binary"), "pairs")
-    return _confirmed_links(likely, nodes, rows)
-
-
-def _confirmed_links(likely: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
     texts = stored(_texts(likely.select(F.col("a").alias("node")).union(likely.select("b")), nodes, rows), "texts")
     return stored(likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
                   .mapInArrow(_confirmed, "a binary, b binary"), "confirmed")
@@ -159,44 +157,88 @@ def _long_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sketches, pa.binary())], ["node", "sketch"])
 
 
+def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch, data, offsets in slices(batches):
+        sets = shingle_sets(data, offsets)
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
+                                         ["node", "size", "shingles"])
+
+
 def _close(bucket: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
-    """Pairs of a block, from different components, whose longer signatures agree in enough places.
+    """Nodes of a block whose longer signature agrees in enough places with one from another component.
 
-    Nodes often meet in many buckets: the first bucket that compares a pair reports it, and from one side.
+    Nodes often meet in many buckets: only the first bucket that compares a pair keeps it, and from one side.
     """
     here = bucket[0].as_py()
     sketches = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint8).reshape(len(block), LONG)
     nodes, parts = (np.array(block[c].to_pylist(), object) for c in ("node", "component"))
     all_of, outside_of = ([frozenset(b) for b in block[c].to_pylist()] for c in ("buckets", "outside_in"))
     asking = np.array(block["outside"].to_pylist(), bool)
-    others, pairs = np.flatnonzero(~asking), []
+    others, close = np.flatnonzero(~asking), np.zeros(len(block), bool)
     for i in np.flatnonzero(asking):
         for j in others[(sketches[others] == sketches[i]).sum(axis=1) >= LEAST_LONG]:
+            if close[i] and close[j] or parts[i] == parts[j]:
+                continue
             both_ask = here in outside_of[j]
-            if parts[i] != parts[j] and (nodes[i] < nodes[j] or not both_ask) and here == min(
-                    outside_of[i] & all_of[j] | all_of[i] & outside_of[j]):
-                pairs.append(sorted((nodes[i], nodes[j])))
+            if (nodes[i] < nodes[j] or not both_ask) and here == min(outside_of[i] & all_of[j] | all_of[i] & outside_of[j]):
+                close[i] = close[j] = True
+    return block.select(["bucket", "node", "component", "outside"]).filter(pa.array(close))
+
+
+def _tied(block: pa.Table) -> pa.Table:
+    """Links of a block, found on the full shingle sets: as many as tie all components together that any link ties."""
+    sizes, asking = np.array(block["size"]), np.array(block["outside"].to_pylist(), bool)
+    nodes, part = block["node"].to_pylist(), block["component"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
+    shingles = np.unique(np.frombuffer(b"".join(block["shingles"].to_pylist()), np.uint64), return_inverse=True)[1]
+    starts, others, pairs = np.cumsum(sizes) - sizes, np.flatnonzero(~asking), []
+    asked = shingles[np.repeat(~asking, sizes)]
+    marked = np.zeros(len(shingles), np.uint8)
+    for i in np.flatnonzero(asking):
+        if (part[others] == part[i]).all():
+            continue
+        own = shingles[starts[i]:starts[i] + sizes[i]]
+        marked[own] = 1
+        shared = np.add.reduceat(marked[asked], np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+        marked[own] = 0
+        linked = others[(100 * shared >= SIMILARITY * (sizes[i] + sizes[others] - shared)) & (part[others] != part[i])]
+        joined, first = np.unique(part[linked], return_index=True)
+        pairs += [(nodes[i], nodes[j]) for j in linked[first]]
+        part[np.isin(part, joined)] = part[i]
     return pa.table({"a": pa.array([a for a, _ in pairs], pa.binary()), "b": pa.array([b for _, b in pairs], pa.binary())})
 
 
-def _close_pairs(apart: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
-    """Likely links between the nodes outside their bucket's largest component and all nodes of the bucket.
+def _facing(rows: DataFrame, asking: Column, asked: Column) -> DataFrame:
+    """Rows of both sides of each bucket, dealt into so many blocks a side: every block of one side meets every block of the other."""
+    own, other = F.when(F.col("outside"), asking).otherwise(asked), F.when(F.col("outside"), asked).otherwise(asking)
+    dealt = rows.withColumns({"own": F.pmod(F.xxhash64("node"), own), "met": F.sequence(F.lit(0).cast("long"), other - 1)}).withColumn("met", F.explode("met"))
+    return dealt.select("bucket", "node", "component", "outside", F.when(F.col("outside"), F.col("own")).otherwise(F.col("met")).alias("asking"),
+                        F.when(F.col("outside"), F.col("met")).otherwise(F.col("own")).alias("asked"))
+
 
-    Both sides are dealt into blocks, and every block of one side meets every block of the other.
+def _close_links(apart: DataFrame, nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    """Links between the nodes outside their bucket's largest component and all nodes of the bucket.
+
+    Longer signatures leave out the nodes that are close to no other component. The full sets of the rest then
+    meet in blocks, so that no row is made for a pair that just misses, of which there may be very many.
     """
     met_in = apart.groupBy("node").agg(F.collect_list("bucket").alias("buckets"),
                                        F.collect_list(F.when(F.col("outside"), F.col("bucket"))).alias("outside_in"))
     sketches = _texts(apart.select("node"), nodes, rows).mapInArrow(_long_signatures, "node binary, sketch binary")
     sketches = stored(sketches.join(met_in, "node"), "sketches")
-    blocks = {"asking": F.ceil(F.col("n_outside") / BLOCK), "asked": F.ceil(F.col("n") / BLOCK)}
+    sides = apart.where("outside").unionByName(apart.withColumn("outside", F.lit(False)))
+    met = _facing(sides, F.ceil(F.col("n_outside") / BLOCK), F.ceil(F.col("n") / BLOCK))
+    close = stored(met.join(sketches, "node").groupBy("bucket", "asking", "asked").applyInArrow(
+        _close, "bucket long, node binary, component binary, outside boolean").distinct(), "close")
+
+    sets = stored(_texts(close.select("node"), nodes, rows).mapInArrow(_set_rows, "node binary, size long, shingles binary"), "sets")
+    sized = close.join(sets.select("node", "size"), "node")
 
-    def dealt(side: str, other: str) -> list:
-        return [F.pmod(F.xxhash64("node"), blocks[side]).alias(side), F.sequence(F.lit(0).cast("long"), blocks[other] - 1).alias(other)]
+    def blocks(side: Column) -> Column:
+        return F.ceil(F.greatest(F.count_if(side) / BLOCK, F.sum(F.when(side, F.col("size"))) / BLOCK_SHINGLES))
 
-    asking = apart.where("outside").select("bucket", "node", "component", F.lit(True).alias("outside"), *dealt("asking", "asked"))
-    asked = apart.select("bucket", "node", "component", F.lit(False).alias("outside"), *dealt("asked", "asking"))
-    met = asking.withColumn("asked", F.explode("asked")).unionByName(asked.withColumn("asking", F.explode("asking")))
-    return stored(met.join(sketches, "node").groupBy("bucket", "asking", "asked").applyInArrow(_close, "a binary, b binary"), "close")
+    dealt = sized.groupBy("bucket").agg(blocks(F.col("outside")).alias("n_asking"), blocks(~F.col("outside")).alias("n_asked"))
+    met = _facing(close.join(dealt, "bucket"), F.col("n_asking"), F.col("n_asked"))
+    return stored(met.join(sets, "node").groupBy("bucket", "asking", "asked").applyInArrow(_tied, "a binary, b binary"), "tied")
 
 
 def _led(shared: DataFrame) -> DataFrame:
@@ -257,8 +299,8 @@ def near_groups(docs: DataFrame, address: str | None = None) -> DataFrame:
     small, large = shared.where(F.col("n") <= SMALL_BUCKET), shared.where(F.col("n") > SMALL_BUCKET)
     joined = components(_links(_unjoined(small, joined), nodes, rows).union(joined.toDF("a", "b")))
 
-    close = _close_pairs(stored(_apart(large, joined), "apart"), nodes, rows)
-    joined = components(_confirmed_links(close, nodes, rows).union(joined.toDF("a", "b")))
+    ties = _close_links(stored(_apart(large, joined), "apart"), nodes, rows)
+    joined = components(ties.union(joined.toDF("a", "b")))
 
     grouped = joined.join(nodes.select("node", "best"), "node")
     best = grouped.groupBy("component").agg(F.min("best").alias("first"))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from strata.llm import repeated_text
+from strata.llm import near_dedup, repeated_text
 from strata.llm.components import components
 from strata.llm.exact_dedup import drop_exact_duplicates, exact_groups
 from strata.llm.near_dedup import drop_near_duplicates, near_groups, signature
@@ -87,6 +87,27 @@ def test_copies_tied_by_their_original_alone_and_near_misses(spark):
     assert {r.doc_id: r.component_id for r in got} == group and 1 < len(set(group.values())) < 60
 
 
+def test_texts_that_just_miss_each_other_make_no_row_per_pair(spark, monkeypatch):
+    # made up: 300 edits of one text that share about 68% of their shingles, and one text close to each of the first 20
+    base, rng, kept, sizes = corpus.prose(800, 3).split(), np.random.default_rng(8), near_dedup.stored, {}
+
+    def edited(words, i, changes):
+        at = set(rng.choice(160, changes, replace=False) * 5)
+        return [f"edit{i}x{k}" if k in at else w for k, w in enumerate(words)]
+
+    def counted(df, name):
+        out = kept(df, name)
+        sizes[name] = max(out.count(), sizes.get(name, 0))
+        return out
+
+    monkeypatch.setattr(near_dedup, "stored", counted)
+    texts = [edited(base, i, 16) for i in range(300)]
+    texts += [edited(texts[i], 300 + i, 2) for i in range(20)]
+    got = near_groups(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 300 for i in range(320)}
+    assert max(sizes.values()) <= near_dedup.BANDS * len(texts), sizes
+
+
 def test_signatures_estimate_the_similarity_of_sets():
     rng = np.random.default_rng(5)
     shared = rng.integers(0, 1 << 63, 3000, np.uint64)
